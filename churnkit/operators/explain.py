@@ -29,21 +29,28 @@ def raw_as_double(features: list[str] = S.RAW_FEATURES) -> dict[str, Column]:
     return {f: F.col(f).cast("double") for f in features}
 
 
-def contributions_array(raw: dict[str, Column], means: dict[str, float], scorer: Scorer,
+def contributions_array(raw: dict[str, Column], means: dict, scorer: Scorer,
                         features: list[str] = S.RAW_FEATURES) -> Column:
-    """Array of (feature, value, contribution) for every raw feature with a mean, in raw order."""
+    """Array of (feature, value, contribution) for every raw feature with a mean, in raw order.
+
+    ``means`` maps features to numbers (inlined as literals) or to Columns (for
+    means that vary by row, such as the serving version's); a null mean skips the feature.
+    """
     p = scorer(feature_columns(raw))
     entries = []
     for f in features:
-        if f not in means or means[f] is None:
+        mean = means.get(f)
+        if mean is None:
             continue
+        mean_col = mean if isinstance(mean, Column) else F.lit(float(mean))
         variant = dict(raw)
-        variant[f] = F.lit(float(means[f]))
+        variant[f] = mean_col
         p2 = scorer(feature_columns(variant))
-        entries.append(F.struct(F.lit(f).alias("feature"), raw[f].alias("value"), (p - p2).alias("contribution")))
+        entry = F.struct(F.lit(f).alias("feature"), raw[f].alias("value"), (p - p2).alias("contribution"))
+        entries.append(F.when(mean_col.isNotNull(), entry) if isinstance(mean, Column) else entry)
     if not entries:
         return F.array().cast(CONTRIB_TYPE)
-    return F.array(*entries)
+    return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
 def top_contributions(contribs: Column, min_abs: float = S.CONTRIBUTION_MIN_ABS,

@@ -31,35 +31,46 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 LONG_LIMIT = 9.2233720368547758e18
 
 
-def _field_value(fv: Column, is_double: bool) -> Column:
-    kind = F.schema_of_variant(fv)
-    text = F.trim(F.try_variant_get(fv, "$", "string"))
+def _field_value(f: str, is_double: bool) -> Column:
+    kind, text = F.col(f"__k_{f}"), F.col(f"__t_{f}")
+    as_double = F.col(f"__d_{f}")
     is_int_type = kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
     is_number = is_int_type | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if is_double:
-        return (F.when(is_number, F.try_variant_get(fv, "$", "double"))
+        return (F.when(is_number, as_double)
                 .when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))))
-    as_double = F.try_variant_get(fv, "$", "double")
     whole_double = kind.isin("DOUBLE", "FLOAT") & (as_double == F.rint(as_double)) & (F.abs(as_double) < LONG_LIMIT)
-    return (F.when(is_int_type, F.try_variant_get(fv, "$", "bigint"))
+    return (F.when(is_int_type, F.col(f"__b_{f}"))
             .when(whole_double, as_double.cast("bigint"))
             .when(kind == "STRING", F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))))
 
 
 def parse_bodies(df: DataFrame, body_col: str = "body", fields: list[str] = S.RAW_FEATURES,
                  double_fields: set[str] = S.REQUEST_DOUBLE_FIELDS) -> DataFrame:
-    """Add one typed column per field and ``__status_<field>`` ('ok', 'missing', 'invalid')."""
+    """Add one typed column per field and ``__status_<field>`` ('ok', 'missing', 'invalid').
+
+    The body is parsed once; each later step reads the previous step's columns,
+    so no step repeats the parse.
+    """
     body = F.col(body_col)
+    keep = list(df.columns)
     parsed = df.withColumn("__v", F.when(F.ltrim(body).startswith("{"), F.try_parse_json(body)))
-    cols, status = {}, {}
-    for f in fields:
-        fv = F.variant_get(F.col("__v"), f"$.{f}", "variant")
-        value = _field_value(fv, f in double_fields)
-        cols[f] = value
-        status[f"__status_{f}"] = F.when(fv.isNull(), F.lit("missing")).when(value.isNull(), F.lit("invalid")) \
-            .otherwise(F.lit("ok"))
-    # Typed values are computed once, in one projection over the parsed variant.
-    return parsed.withColumns(cols).withColumns(status).drop("__v")
+    located = parsed.select(*keep, *[F.variant_get(F.col("__v"), f"$.{f}", "variant").alias(f"__fv_{f}")
+                                     for f in fields])
+    typed = located.select(*keep, *[x for f in fields for x in (
+        F.col(f"__fv_{f}").isNotNull().alias(f"__p_{f}"),
+        F.schema_of_variant(F.col(f"__fv_{f}")).alias(f"__k_{f}"),
+        F.trim(F.try_variant_get(F.col(f"__fv_{f}"), "$", "string")).alias(f"__t_{f}"),
+        F.try_variant_get(F.col(f"__fv_{f}"), "$", "double").alias(f"__d_{f}"),
+        F.try_variant_get(F.col(f"__fv_{f}"), "$", "bigint").alias(f"__b_{f}"))])
+    # A one-element ``inline`` ends the chain: predicates on the typed values are not pushed
+    # below it, so they never re-expand the parsing expressions.
+    typed_values = F.struct(*[F.col(f"__p_{f}").alias(f"__p_{f}") for f in fields],
+                            *[_field_value(f, f in double_fields).alias(f) for f in fields])
+    valued = typed.select(*keep, F.inline(F.array(typed_values)))
+    return valued.select(*keep, *fields, *[
+        F.when(~F.col(f"__p_{f}"), F.lit("missing")).when(F.col(f).isNull(), F.lit("invalid"))
+        .otherwise(F.lit("ok")).alias(f"__status_{f}") for f in fields])
 
 
 def request_errors(fields: list[str] = S.RAW_FEATURES) -> Column:
