@@ -135,3 +135,107 @@ def promote_version(spark: SparkSession, root: str, min_f1: float = S.MIN_F1,
         if raise_on_refusal and candidate and not candidate[0]["passed"]:
             raise GateRefused(f"version {candidate[0]['model_version']} has F1 {candidate[0]['val_f1']} < {min_f1}")
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+CONFUSION_MATRIX_SQL = """
+WITH g AS (SELECT DISTINCT model_version, split FROM holdout_scores),
+c AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
+SELECT g.model_version, g.split, CAST(c.actual AS BIGINT) AS actual, CAST(c.predicted AS BIGINT) AS predicted,
+       (SELECT count(*) FROM holdout_scores h WHERE h.model_version = g.model_version AND h.split = g.split
+          AND h.churn = c.actual AND h.churn_prediction = c.predicted) AS rows
+FROM g, c
+"""
+
+_COUNTS_SQL = """
+SELECT model_version, split, count(*) AS n,
+       count(*) FILTER (WHERE churn = 1 AND churn_prediction = 1)::DOUBLE AS tp,
+       count(*) FILTER (WHERE churn = 0 AND churn_prediction = 1)::DOUBLE AS fp,
+       count(*) FILTER (WHERE churn = 1 AND churn_prediction = 0)::DOUBLE AS fn,
+       count(*) FILTER (WHERE churn = 0 AND churn_prediction = 0)::DOUBLE AS tn
+FROM holdout_scores GROUP BY model_version, split
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH c AS ({_COUNTS_SQL}),
+m AS (SELECT *, ((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp)) / (n::DOUBLE * n) AS pe FROM c)
+SELECT model_version, split, n, (tp + tn) / n AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+       (CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END + CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END)
+         / CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN 2.0 ELSE 1.0 END AS balanced_accuracy,
+       coalesce((tp * tn - fp * fn) / nullif(sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)), 0), 0) AS mcc,
+       CASE WHEN pe = 1 THEN NULL ELSE ((tp + tn) / n - pe) / (1 - pe) END AS cohen_kappa
+FROM m
+"""
+
+PROBABILITY_METRICS_SQL = """
+SELECT model_version, split, count(*) AS n, avg(pow(churn_probability - churn, 2)) AS brier_score,
+       -avg(churn * ln(least(greatest(churn_probability, 2.220446049250313e-16), 1 - 2.220446049250313e-16))
+            + (1 - churn) * ln(1 - least(greatest(churn_probability, 2.220446049250313e-16), 1 - 2.220446049250313e-16)))
+         AS log_loss
+FROM holdout_scores GROUP BY model_version, split
+"""
+
+ROC_AUC_SQL = """
+WITH p AS (SELECT model_version, split, churn_probability AS t,
+                  count(*) FILTER (WHERE churn = 1) AS pos, count(*) FILTER (WHERE churn = 0) AS neg
+           FROM holdout_scores GROUP BY ALL),
+r AS (SELECT *, sum(pos) OVER (PARTITION BY model_version, split ORDER BY t DESC) - pos AS above,
+             sum(pos) OVER (PARTITION BY model_version, split) AS P, sum(neg) OVER (PARTITION BY model_version, split) AS N
+      FROM p)
+SELECT model_version, split, sum(neg * (above + pos / 2.0)) / nullif(max(P) * max(N), 0)::DOUBLE AS roc_auc
+FROM r GROUP BY model_version, split
+"""
+
+AVERAGE_PRECISION_SQL = """
+WITH p AS (SELECT model_version, split, churn_probability AS t,
+                  count(*) FILTER (WHERE churn = 1) AS pos, count(*) FILTER (WHERE churn = 0) AS neg
+           FROM holdout_scores GROUP BY ALL),
+r AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model_version, split) AS P
+      FROM p WINDOW w AS (PARTITION BY model_version, split ORDER BY t DESC))
+SELECT model_version, split, CASE WHEN max(P) > 0 THEN sum(pos / P::DOUBLE * tp / (tp + fp)) END AS average_precision
+FROM r GROUP BY model_version, split
+"""
+
+EVALUATION_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLASSIFICATION_METRICS_SQL}) WHERE split = 'validation'),
+a AS (SELECT * FROM ({ROC_AUC_SQL}) WHERE split = 'validation')
+SELECT c.model_version, c.n, c.f1 AS test_f1, c.accuracy AS test_accuracy, c.precision AS test_precision,
+       c.recall AS test_recall, a.roc_auc AS test_roc_auc
+FROM c JOIN a USING (model_version)
+"""
+
+RISK_TIER_OUTCOMES_SQL = """
+SELECT model_version, tier,
+       CASE tier WHEN 'High' THEN 'urgent action' WHEN 'Medium' THEN 'monitor' ELSE 'cross-sell' END AS action,
+       count(*) AS customers, count(*) FILTER (WHERE churn_prediction = 1) AS predicted_churn,
+       count(*) FILTER (WHERE churn = 1) AS churned
+FROM (SELECT *, CASE WHEN churn_probability >= 0.6 THEN 'High' WHEN churn_probability >= 0.35 THEN 'Medium'
+                     ELSE 'Low' END AS tier FROM holdout_scores WHERE split = 'validation')
+GROUP BY model_version, tier
+"""
+
+OVERFIT_GAP_SQL = f"""
+WITH q AS (SELECT c.model_version, c.split, c.f1, c.accuracy, a.roc_auc
+           FROM ({CLASSIFICATION_METRICS_SQL}) c JOIN ({ROC_AUC_SQL}) a USING (model_version, split))
+SELECT t.model_version, round_even((t.f1 - v.f1) * 10000, 0) / 10000 AS f1_gap,
+       round_even((t.accuracy - v.accuracy) * 10000, 0) / 10000 AS accuracy_gap,
+       round_even((t.roc_auc - v.roc_auc) * 10000, 0) / 10000 AS roc_auc_gap
+FROM q t JOIN q v ON t.model_version = v.model_version AND t.split = 'train' AND v.split = 'validation'
+"""
+
+PROMOTE_VERSION_SQL = """
+WITH f AS (SELECT model_version,
+                  coalesce(2.0 * count(*) FILTER (WHERE churn = 1 AND churn_prediction = 1)
+                    / nullif(2 * count(*) FILTER (WHERE churn = 1 AND churn_prediction = 1)
+                             + count(*) FILTER (WHERE churn = 0 AND churn_prediction = 1)
+                             + count(*) FILTER (WHERE churn = 1 AND churn_prediction = 0), 0), 0) AS val_f1
+           FROM holdout_scores WHERE split = 'validation' GROUP BY model_version),
+j AS (SELECT r.model_version, r.registered_at, f.val_f1, coalesce(f.val_f1 >= 0.72, false) AS passed
+      FROM model_registry r LEFT JOIN f USING (model_version))
+SELECT model_version, registered_at, val_f1, passed,
+       row_number() OVER (ORDER BY registered_at DESC, model_version DESC) = 1 AS is_candidate,
+       passed AND row_number() OVER (PARTITION BY passed ORDER BY registered_at DESC, model_version DESC) = 1 AS is_current
+FROM j
+"""

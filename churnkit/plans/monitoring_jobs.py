@@ -66,3 +66,87 @@ def monitoring_dashboard(spark: SparkSession, root: str, out_dir: str | None = N
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names) for panels of the jobs above.
+_LOG_SQL = "(SELECT DISTINCT * FROM api_requests)"
+
+REQUEST_COUNTS_SQL = f"""
+SELECT method, endpoint, status, count(*) AS requests FROM {_LOG_SQL} GROUP BY ALL
+"""
+
+PREDICTION_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE endpoint = '/predict' AND status = 200) AS predict_total,
+       count(*) FILTER (WHERE endpoint = '/predict' AND status = 200 AND churn_prediction = 1) AS predict_churn_total,
+       count(*) FILTER (WHERE endpoint = '/predict' AND status = 200 AND churn_prediction = 0) AS predict_no_churn_total,
+       count(*) FILTER (WHERE endpoint = '/predict' AND status = 400) AS predict_errors_total
+FROM {_LOG_SQL}
+"""
+
+PROBABILITY_SUMMARY_SQL = f"""
+SELECT count(churn_probability) AS probability_count, coalesce(sum(churn_probability), 0) AS probability_sum
+FROM {_LOG_SQL} WHERE endpoint = '/predict' AND status = 200
+"""
+
+CUMULATIVE_CHURN_RATE_SQL = f"""
+SELECT count(*) AS predictions, count(*) FILTER (WHERE churn_prediction = 1) / nullif(count(*), 0)::DOUBLE AS churn_rate
+FROM {_LOG_SQL} WHERE endpoint = '/predict' AND status = 200
+"""
+
+HTTP_LATENCY_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 'Infinity'::DOUBLE]) AS le)
+SELECT method, endpoint, b.le, count(*) FILTER (WHERE http_latency_s <= b.le) AS bucket_count,
+       count(*) AS total_count, sum(http_latency_s) AS total_seconds
+FROM {_LOG_SQL}, b GROUP BY method, endpoint, b.le
+"""
+
+MODEL_LATENCY_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT unnest([0.001, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 'Infinity'::DOUBLE]) AS le),
+s AS (SELECT model_latency_s AS x FROM {_LOG_SQL}
+      WHERE endpoint = '/predict' AND status = 200 AND model_latency_s IS NOT NULL)
+SELECT b.le, count(x) FILTER (WHERE x <= b.le) AS bucket_count, (SELECT count(*) FROM s) AS total_count,
+       coalesce((SELECT sum(x) FROM s), 0) AS total_seconds
+FROM b LEFT JOIN s ON true GROUP BY b.le
+"""
+
+REQUEST_RATE_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) AS us FROM {_LOG_SQL}),
+w AS (SELECT r.*, (us - us % 15000000) - k * 15000000 AS ws FROM r, range(4) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) / 60.0 AS requests_per_s,
+       count(*) FILTER (WHERE endpoint = '/predict' AND status = 200) / 60.0 AS predict_per_s
+FROM w GROUP BY ws
+"""
+
+STATUS_RATE_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) AS us FROM {_LOG_SQL}),
+w AS (SELECT r.*, (us - us % 15000000) - k * 15000000 AS ws FROM r, range(4) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, status, count(*) / 60.0 AS rate
+FROM w GROUP BY ws, status
+"""
+
+ERROR_RATE_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) AS us FROM {_LOG_SQL} WHERE endpoint = '/predict' AND status IN (200, 400)),
+w AS (SELECT r.*, (us - us % 15000000) - k * 15000000 AS ws FROM r, range(20) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end,
+       count(*) FILTER (WHERE status = 400) AS errors, count(*) FILTER (WHERE status = 200) AS successes,
+       100.0 * count(*) FILTER (WHERE status = 400) / nullif(count(*) FILTER (WHERE status = 200), 0) AS error_rate_pct
+FROM w GROUP BY ws
+"""
+
+WINDOWED_CHURN_RATE_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) AS us FROM {_LOG_SQL} WHERE endpoint = '/predict' AND status = 200),
+w AS (SELECT r.*, (us - us % 15000000) - k * 15000000 AS ws FROM r, range(20) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, count(*) AS predictions,
+       100.0 * count(*) FILTER (WHERE churn_prediction = 1) / count(*) AS churn_rate_pct
+FROM w GROUP BY ws
+"""
+
+WINDOWED_MEAN_PROBABILITY_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) AS us FROM {_LOG_SQL}
+           WHERE endpoint = '/predict' AND status = 200 AND churn_probability IS NOT NULL),
+w AS (SELECT r.*, (us - us % 15000000) - k * 15000000 AS ws FROM r, range(20) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, count(*) AS predictions,
+       avg(churn_probability) AS mean_probability
+FROM w GROUP BY ws
+"""
