@@ -54,12 +54,12 @@ def poisson(u: Column, lam: float | Column, cap: int = 30) -> Column:
 
 def generate_customers(keys: DataFrame, key_col: str, seed: int = 42) -> DataFrame:
     """One synthetic labelled subscriber per row of ``keys``, with correlated features and a logistic label."""
-    k = F.col(key_col)
+    k = F.col("customer_id")
 
     def u(tag: str) -> Column:
         return uniform(seed, tag, k)
 
-    df = keys.select(k.alias("customer_id"))
+    df = keys.select(F.col(key_col).alias("customer_id"))
     df = df.select(
         "customer_id",
         (u("gender") < 0.5).cast("long").alias("gender"),
