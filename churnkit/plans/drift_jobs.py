@@ -10,7 +10,8 @@ from churnkit.functions.numeric import is_missing
 from churnkit.operators import drift
 from churnkit.operators.features import engineer_features
 from churnkit.plans import request_jobs
-from churnkit.plans.training_table import training_rows, write_table
+from churnkit.plans.training_table import TRAINING_ROWS_SQL, training_rows, write_table
+from churnkit.session import materialize
 from churnkit.sources import requests as rq
 from churnkit.sources.tables import read_table
 
@@ -37,7 +38,9 @@ def scoring_population(spark: SparkSession, root: str, batch_month: str | None =
 
 
 def month_counts(spark: SparkSession, root: str, batch_month: str = DEFAULT_MONTH) -> DataFrame:
-    return drift.value_counts(training_rows(spark, root), scoring_population(spark, root, batch_month), FEATURES)
+    """Per-value counts of both sides, computed once: every test reads this small table."""
+    return materialize(drift.value_counts(training_rows(spark, root), scoring_population(spark, root, batch_month),
+                                          FEATURES))
 
 
 def drift_test_choice(spark: SparkSession, root: str, batch_month: str = DEFAULT_MONTH) -> DataFrame:
@@ -82,7 +85,7 @@ def monthly_drift_report(spark: SparkSession, root: str, out_dir: str | None = N
     """drift_report for every month present, against the same baseline, in one job."""
     current = scoring_population(spark, root, None)
     months = read_table(spark, root, "scoring_batches").select("batch_month").distinct()
-    counts = drift.value_counts(training_rows(spark, root), current, FEATURES, ["batch_month"], months)
+    counts = materialize(drift.value_counts(training_rows(spark, root), current, FEATURES, ["batch_month"], months))
     report = drift.drift_report(counts, ["batch_month"], len(FEATURES))
     if out_dir:
         write_table(report, f"{out_dir}/monthly_drift_report")
@@ -102,5 +105,61 @@ def accepted_request_features(spark: SparkSession, root: str, ts_from=None, ts_t
 
 def request_drift_report(spark: SparkSession, root: str, ts_from=None, ts_to=None) -> DataFrame:
     current = accepted_request_features(spark, root, ts_from, ts_to)
-    counts = drift.value_counts(training_rows(spark, root), current, FEATURES)
+    counts = materialize(drift.value_counts(training_rows(spark, root), current, FEATURES))
     return drift.drift_report(counts, [], len(FEATURES))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above, month 2024-06.
+
+_FEATURE_LIST = ", ".join(f"{f}::DOUBLE AS {f}" for f in FEATURES)
+_CURRENT_SQL = f"""
+SELECT *, CAST(age >= 65 AS BIGINT) AS senior_citizen,
+       round_even(CAST(tenure_months AS DOUBLE) * monthly_charges * 100, 0) / 100 AS total_charges,
+       round_even(num_tickets / (CASE WHEN tenure_months < 1 THEN 1.0 ELSE CAST(tenure_months AS DOUBLE) END)
+                  * 12 * 10000, 0) / 10000 AS ticket_rate
+FROM scoring_batches
+WHERE batch_month = '{DEFAULT_MONTH}' AND gender IS NOT NULL AND age IS NOT NULL AND partner IS NOT NULL
+  AND dependents IS NOT NULL AND tenure_months IS NOT NULL AND monthly_charges IS NOT NULL
+  AND NOT isnan(monthly_charges) AND contract_type IS NOT NULL AND payment_method IS NOT NULL
+  AND paperless_billing IS NOT NULL AND internet_service IS NOT NULL AND online_security IS NOT NULL
+  AND tech_support IS NOT NULL AND num_tickets IS NOT NULL
+"""
+DRIFT_COUNTS_SQL = f"""
+WITH b AS (UNPIVOT (SELECT {_FEATURE_LIST} FROM ({TRAINING_ROWS_SQL})) ON COLUMNS(*) INTO NAME feature VALUE value),
+c AS (UNPIVOT (SELECT {_FEATURE_LIST} FROM ({_CURRENT_SQL})) ON COLUMNS(*) INTO NAME feature VALUE value),
+s AS (SELECT feature, value, 1 AS nb, 0 AS nc FROM b UNION ALL SELECT feature, value, 0, 1 FROM c)
+SELECT feature, value, sum(nb) AS n_baseline, sum(nc) AS n_current FROM s GROUP BY feature, value
+"""
+_DRIFT_TOTALS_SQL = f"""
+SELECT *, sum(n_baseline) OVER f AS n_b, sum(n_current) OVER f AS n_c, count(*) OVER f AS n_distinct,
+       sum(n_baseline) OVER w AS cb, sum(n_current) OVER w AS cc, lead(value) OVER w AS next_value
+FROM ({DRIFT_COUNTS_SQL}) WINDOW f AS (PARTITION BY feature), w AS (PARTITION BY feature ORDER BY value)
+"""
+
+DRIFT_TEST_CHOICE_SQL = f"""
+SELECT feature, CAST(sum(n_baseline) AS BIGINT) AS n_baseline, CAST(sum(n_current) AS BIGINT) AS n_current,
+       count(*) AS n_distinct,
+       CASE WHEN sum(n_baseline) <= 1000 THEN CASE WHEN count(*) > 5 THEN 'ks' WHEN count(*) >= 3 THEN 'chi_square'
+                                                   ELSE 'proportion_z' END
+            WHEN count(*) > 5 THEN 'wasserstein' ELSE 'jensen_shannon' END AS test
+FROM ({DRIFT_COUNTS_SQL}) GROUP BY feature
+"""
+
+JENSEN_SHANNON_DRIFT_SQL = f"""
+WITH t AS ({_DRIFT_TOTALS_SQL}),
+s AS (SELECT feature, n_baseline / n_b::DOUBLE AS sb, n_current / n_c::DOUBLE AS sc FROM t),
+d AS (SELECT feature, 0.5 * sum(CASE WHEN sb > 0 THEN sb * ln(sb / ((sb + sc) / 2)) ELSE 0 END
+                              + CASE WHEN sc > 0 THEN sc * ln(sc / ((sb + sc) / 2)) ELSE 0 END) AS div
+      FROM s GROUP BY feature)
+SELECT feature, sqrt(greatest(div, 0)) AS score, sqrt(greatest(div, 0)) >= 0.1 AS drifted FROM d
+"""
+
+WASSERSTEIN_DRIFT_SQL = f"""
+WITH t AS ({_DRIFT_TOTALS_SQL}),
+m AS (SELECT feature, sum(n_baseline * value) / sum(n_baseline) AS mean FROM t GROUP BY feature),
+v AS (SELECT t.feature, sum(n_baseline * pow(value - mean, 2)) / any_value(n_b) AS var,
+             sum(abs(cb / n_b::DOUBLE - cc / n_c::DOUBLE) * coalesce(next_value - value, 0)) AS distance
+      FROM t JOIN m USING (feature) GROUP BY t.feature)
+SELECT feature, distance, distance / greatest(sqrt(greatest(var, 0)), 0.001) AS score,
+       distance / greatest(sqrt(greatest(var, 0)), 0.001) >= 0.1 AS drifted FROM v
+"""

@@ -239,3 +239,67 @@ SELECT model_version, registered_at, val_f1, passed,
        passed AND row_number() OVER (PARTITION BY passed ORDER BY registered_at DESC, model_version DESC) = 1 AS is_current
 FROM j
 """
+
+PROBABILITY_HISTOGRAM_SQL = """
+WITH b AS (SELECT model_version, split, min(churn_probability) AS lo0, max(churn_probability) AS hi0
+           FROM holdout_scores GROUP BY ALL),
+e AS (SELECT model_version, split, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
+bins AS (SELECT e.*, i AS bin, lo + (i - 1) * (hi - lo) / 50 AS bin_low, lo + i * (hi - lo) / 50 AS bin_high
+         FROM e, range(1, 51) t(i))
+SELECT bins.model_version, bins.split, CAST(bins.bin AS BIGINT) AS bin, bins.bin_low, bins.bin_high,
+       (SELECT count(*) FROM holdout_scores h WHERE h.model_version = bins.model_version AND h.split = bins.split
+          AND h.churn_probability >= bins.bin_low
+          AND (h.churn_probability < bins.bin_high OR (bins.bin = 50 AND h.churn_probability <= bins.hi))) AS rows
+FROM bins
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS ({_COUNTS_SQL}),
+k AS (SELECT *, tn + fn AS pred0, tn + fp AS act0, tp + fp AS pred1, tp + fn AS act1 FROM c),
+m AS (SELECT *, coalesce(tn / nullif(pred0, 0), 0) AS p0, coalesce(tn / nullif(act0, 0), 0) AS r0,
+             coalesce(tp / nullif(pred1, 0), 0) AS p1, coalesce(tp / nullif(act1, 0), 0) AS r1,
+             (pred0 + act0 > 0) AS has0, (pred1 + act1 > 0) AS has1 FROM k),
+f AS (SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1,
+             CAST(has0 AS INT) + CAST(has1 AS INT) AS nc FROM m)
+SELECT model_version, split, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(act0 AS BIGINT) AS support FROM f WHERE has0
+UNION ALL SELECT model_version, split, '1', p1, r1, f1, CAST(act1 AS BIGINT) FROM f WHERE has1
+UNION ALL SELECT model_version, split, 'accuracy', NULL, NULL, (tp + tn) / n, n FROM f
+UNION ALL SELECT model_version, split, 'macro avg', (CASE WHEN has0 THEN p0 ELSE 0 END + CASE WHEN has1 THEN p1 ELSE 0 END) / nc,
+                 (CASE WHEN has0 THEN r0 ELSE 0 END + CASE WHEN has1 THEN r1 ELSE 0 END) / nc,
+                 (CASE WHEN has0 THEN f0 ELSE 0 END + CASE WHEN has1 THEN f1 ELSE 0 END) / nc, n FROM f
+UNION ALL SELECT model_version, split, 'weighted avg', (p0 * act0 + p1 * act1) / n, (r0 * act0 + r1 * act1) / n,
+                 (f0 * act0 + f1 * act1) / n, n FROM f
+"""
+
+ROC_CURVE_SQL = """
+WITH p AS (SELECT model_version, split, churn_probability AS t,
+                  count(*) FILTER (WHERE churn = 1) AS pos, count(*) FILTER (WHERE churn = 0) AS neg
+           FROM holdout_scores GROUP BY ALL),
+r AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, row_number() OVER w AS rk,
+             count(*) OVER (PARTITION BY model_version, split) AS d,
+             lead(pos) OVER w AS npos, lead(neg) OVER w AS nneg,
+             sum(pos) OVER (PARTITION BY model_version, split) AS P, sum(neg) OVER (PARTITION BY model_version, split) AS N
+      FROM p WINDOW w AS (PARTITION BY model_version, split ORDER BY t DESC)),
+k AS (SELECT * FROM r WHERE rk = 1 OR rk = d OR NOT (pos = npos AND neg = nneg)),
+n AS (SELECT model_version, split, row_number() OVER (PARTITION BY model_version, split ORDER BY t DESC) AS point,
+             t AS threshold, tp, fp, P, N FROM k
+      UNION ALL SELECT DISTINCT model_version, split, 0, 'Infinity'::DOUBLE, 0, 0, P, N FROM r)
+SELECT model_version, split, CAST(point AS BIGINT) AS point, threshold,
+       fp / nullif(N, 0)::DOUBLE AS fpr, tp / nullif(P, 0)::DOUBLE AS tpr
+FROM n
+"""
+
+PR_CURVE_SQL = """
+WITH p AS (SELECT model_version, split, churn_probability AS t,
+                  count(*) FILTER (WHERE churn = 1) AS pos, count(*) FILTER (WHERE churn = 0) AS neg
+           FROM holdout_scores GROUP BY ALL),
+r AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY model_version, split) AS P,
+             row_number() OVER (PARTITION BY model_version, split ORDER BY t) - 1 AS point,
+             count(*) OVER (PARTITION BY model_version, split) AS d
+      FROM p WINDOW w AS (PARTITION BY model_version, split ORDER BY t DESC))
+SELECT model_version, split, CAST(point AS BIGINT) AS point, t AS threshold, tp / (tp + fp)::DOUBLE AS precision,
+       tp / nullif(P, 0)::DOUBLE AS recall FROM r
+UNION ALL SELECT DISTINCT model_version, split, CAST(d AS BIGINT), NULL::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE FROM r
+"""

@@ -88,3 +88,57 @@ def top_driver_counts(spark: SparkSession, root: str, batch_month: str | None =
 
 def derived_from_raw(raw: dict) -> dict:
     return derived_columns(raw)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above, latest version, every month.
+def _logit_sql(c: dict) -> str:
+    return (f"(-1.5 + 1.8 * CAST({c['contract_type']} = 0 AS DOUBLE) - 1.2 * CAST({c['contract_type']} = 2 AS DOUBLE)"
+            f" + 0.018 * {c['monthly_charges']} - 0.05 * {c['tenure_months']}"
+            f" + 0.9 * CAST({c['internet_service']} = 2 AS DOUBLE) - 0.7 * {c['online_security']}"
+            f" - 0.6 * {c['tech_support']} + 0.7 * CAST({c['payment_method']} = 2 AS DOUBLE)"
+            f" + 0.35 * {c['paperless_billing']} - 0.4 * {c['partner']} - 0.35 * {c['dependents']}"
+            f" + 0.25 * {c['num_tickets']} + 0.2 * {c['senior_citizen']})")
+
+
+def _probability_sql(raw: dict) -> str:
+    c = dict(raw)
+    c["senior_citizen"] = f"CAST({raw['age']} >= 65 AS DOUBLE)"
+    return f"(1.0 / (1.0 + exp(-{_logit_sql(c)})))"
+
+
+_RAW = {f: f"x.{f}" for f in S.RAW_FEATURES}
+_VARIANTS = " UNION ALL ".join(
+    f"SELECT x.batch_month, x.subscriber_id, '{f}' AS feature, {i} AS ord, x.{f} AS value, "
+    f"{_probability_sql(_RAW)} - {_probability_sql({**_RAW, f: 'm.mean'})} AS contribution "
+    f"FROM x JOIN means m ON m.feature = '{f}'"
+    for i, f in enumerate(S.RAW_FEATURES))
+
+LEAVE_ONE_OUT_SQL = f"""
+WITH v AS (SELECT * FROM model_registry ORDER BY registered_at DESC, model_version DESC LIMIT 1),
+means AS (SELECT m.feature, m.mean FROM (SELECT unnest(feature_means) AS m FROM v) WHERE m.mean IS NOT NULL),
+x AS (SELECT DISTINCT ON (batch_month, subscriber_id) batch_month, subscriber_id,
+             {", ".join(f"{f}::DOUBLE AS {f}" for f in S.RAW_FEATURES)}
+      FROM scoring_batches
+      WHERE {" AND ".join(f"{f} IS NOT NULL" for f in S.RAW_FEATURES)} AND NOT isnan(monthly_charges)),
+c AS ({_VARIANTS})
+SELECT batch_month, subscriber_id, feature, value, contribution FROM c
+"""
+
+TOP_CONTRIBUTIONS_SQL = f"""
+WITH v AS (SELECT * FROM model_registry ORDER BY registered_at DESC, model_version DESC LIMIT 1),
+means AS (SELECT m.feature, m.mean FROM (SELECT unnest(feature_means) AS m FROM v) WHERE m.mean IS NOT NULL),
+x AS (SELECT DISTINCT ON (batch_month, subscriber_id) batch_month, subscriber_id,
+             {", ".join(f"{f}::DOUBLE AS {f}" for f in S.RAW_FEATURES)}
+      FROM scoring_batches
+      WHERE {" AND ".join(f"{f} IS NOT NULL" for f in S.RAW_FEATURES)} AND NOT isnan(monthly_charges)),
+c AS ({_VARIANTS}),
+k AS (SELECT *, round_even(contribution * 10000, 0) / 10000 AS rounded FROM c WHERE abs(contribution) > 0.003),
+l AS (SELECT batch_month, subscriber_id,
+             list(struct_pack(feature := feature, value := value, contribution := rounded)
+                  ORDER BY abs(rounded) DESC, ord)[1:8] AS contributions
+      FROM k GROUP BY batch_month, subscriber_id)
+SELECT x.batch_month, x.subscriber_id, coalesce(l.contributions, []) AS contributions,
+       CAST(len(coalesce(l.contributions, [])) AS BIGINT) AS n_contributions,
+       coalesce(l.contributions[1].feature, 'N/A') AS top_feature
+FROM x LEFT JOIN l USING (batch_month, subscriber_id)
+"""

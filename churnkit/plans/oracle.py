@@ -4,7 +4,7 @@ Each statement reads the project's tables as views under their own names and
 states what the job of the same name returns.
 """
 
-from churnkit.plans import evaluation, monitoring_jobs, request_jobs, search_log, training_table
+from churnkit.plans import drift_jobs, evaluation, explain_jobs, monitoring_jobs, request_jobs, search_log, training_table
 
 REFERENCE_SQL = {
     "load_training_table": training_table.TRAINING_ROWS_SQL,
@@ -24,10 +24,22 @@ REFERENCE_SQL = {
     "risk_tier_outcomes": evaluation.RISK_TIER_OUTCOMES_SQL,
     "overfit_gap": evaluation.OVERFIT_GAP_SQL,
     "promote_version": evaluation.PROMOTE_VERSION_SQL,
+    "probability_histogram": evaluation.PROBABILITY_HISTOGRAM_SQL,
+    "classification_report": evaluation.CLASSIFICATION_REPORT_SQL,
+    "roc_curve": evaluation.ROC_CURVE_SQL,
+    "pr_curve": evaluation.PR_CURVE_SQL,
     "cv_results_summary": search_log.CV_RESULTS_SQL,
     "best_candidate": search_log.BEST_CANDIDATE_SQL,
     "search_run_summary": search_log.SEARCH_RUN_SUMMARY_SQL,
     "served_version_summary": request_jobs.SERVED_VERSION_SUMMARY_SQL,
+    "parse_predict_requests": request_jobs.PARSE_PREDICT_REQUESTS_SQL,
+    "validate_predict_requests": request_jobs.VALIDATE_PREDICT_REQUESTS_SQL,
+    "request_rejection_summary": request_jobs.REQUEST_REJECTION_SUMMARY_SQL,
+    "leave_one_out_contributions": explain_jobs.LEAVE_ONE_OUT_SQL,
+    "top_contributions": explain_jobs.TOP_CONTRIBUTIONS_SQL,
+    "drift_test_choice": drift_jobs.DRIFT_TEST_CHOICE_SQL,
+    "jensen_shannon_drift": drift_jobs.JENSEN_SHANNON_DRIFT_SQL,
+    "wasserstein_drift": drift_jobs.WASSERSTEIN_DRIFT_SQL,
     "request_counts": monitoring_jobs.REQUEST_COUNTS_SQL,
     "prediction_counts": monitoring_jobs.PREDICTION_COUNTS_SQL,
     "probability_summary": monitoring_jobs.PROBABILITY_SUMMARY_SQL,

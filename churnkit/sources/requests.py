@@ -60,7 +60,7 @@ def parse_bodies(df: DataFrame, body_col: str = "body", fields: list[str] = S.RA
     typed = located.select(*keep, *[x for f in fields for x in (
         F.col(f"__fv_{f}").isNotNull().alias(f"__p_{f}"),
         F.schema_of_variant(F.col(f"__fv_{f}")).alias(f"__k_{f}"),
-        F.trim(F.try_variant_get(F.col(f"__fv_{f}"), "$", "string")).alias(f"__t_{f}"),
+        F.regexp_replace(F.try_variant_get(F.col(f"__fv_{f}"), "$", "string"), r"^\s+|\s+$", "").alias(f"__t_{f}"),
         F.try_variant_get(F.col(f"__fv_{f}"), "$", "double").alias(f"__d_{f}"),
         F.try_variant_get(F.col(f"__fv_{f}"), "$", "bigint").alias(f"__b_{f}"))])
     # A one-element ``inline`` ends the chain: predicates on the typed values are not pushed
