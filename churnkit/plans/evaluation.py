@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import curves, metrics
+from churnkit.session import materialize
 from churnkit.sources.tables import read_table, write_table
 
 GROUPS = ["model_version", "split"]
@@ -37,25 +38,30 @@ def probability_histogram(spark: SparkSession, root: str, bins: int = 50) -> Dat
     return metrics.probability_histogram(holdout_scores(spark, root), GROUPS, bins=bins)
 
 
+def score_points(df: DataFrame) -> DataFrame:
+    """Distinct scores per (version, split) with running counts, computed once for the curve jobs."""
+    return materialize(curves.score_points(df, GROUPS))
+
+
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
-    return curves.roc_curve(curves.score_points(holdout_scores(spark, root), GROUPS), GROUPS)
+    return curves.roc_curve(score_points(holdout_scores(spark, root)), GROUPS)
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return curves.roc_auc(curves.score_points(holdout_scores(spark, root), GROUPS), GROUPS)
+    return curves.roc_auc(score_points(holdout_scores(spark, root)), GROUPS)
 
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
-    return curves.pr_curve(curves.score_points(holdout_scores(spark, root), GROUPS), GROUPS)
+    return curves.pr_curve(score_points(holdout_scores(spark, root)), GROUPS)
 
 
 def average_precision(spark: SparkSession, root: str) -> DataFrame:
-    return curves.average_precision(curves.score_points(holdout_scores(spark, root), GROUPS), GROUPS)
+    return curves.average_precision(score_points(holdout_scores(spark, root)), GROUPS)
 
 
 def _split_quality(df: DataFrame) -> DataFrame:
     cls = metrics.classification_metrics(metrics.confusion_counts(df, GROUPS), GROUPS)
-    auc = curves.roc_auc(curves.score_points(df, GROUPS), GROUPS)
+    auc = curves.roc_auc(score_points(df), GROUPS)
     return cls.join(auc, GROUPS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators import features as feat
 from churnkit.operators import lineage, profile, splits, validation
-from churnkit.sources.tables import read_table, write_table
+from churnkit.sources.tables import read_csv_strings, read_table, write_table
 
 KEYS = ["subscriber_id", "extracted_at"]
 SEED = 42
@@ -37,6 +37,16 @@ def load_training_table(spark: SparkSession, root: str, out_dir: str | None = No
     return rows
 
 
+def load_dataset(spark: SparkSession, csv_path: str,
+                 contract: validation.TableContract = validation.CHURN_CONTRACT) -> DataFrame:
+    """Read a labelled CSV export by header name, enforce the contract, derive the features.
+
+    Every column is read as text and cast by name, so the column order of the file does not matter.
+    """
+    passed, _ = validation.validate(read_csv_strings(spark, csv_path), contract)
+    return feat.engineer_features(passed)
+
+
 def validate_snapshots(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rows breaking at least one rule, with the rules; with ``out_dir`` also write them."""
     failed = checked_snapshots(spark, root).filter(F.size("failures") > 0).select(*KEYS, "failures")

@@ -100,3 +100,16 @@ def test_rounding_matches_numpy(spark):
     got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert got == [float(np.round(v, 2)) for v in values]
     assert not any(math.isnan(g) for g in got)
+
+
+def test_csv_export_is_read_by_header_name(spark, tmp_path):
+    header = ["churn", *reversed(S.RAW_FEATURES), "extracted_at", "subscriber_id"]
+    row = ["0", *[str(v) for v in reversed(VALID[:13])], "2024-01-01 00:00:00", "7"]
+    bad = list(row)
+    bad[header.index("age")] = "5"
+    path = tmp_path / "export.csv"
+    path.write_text(",".join(header) + "\n" + ",".join(row) + "\n" + ",".join(bad) + "\n")
+    from churnkit.plans.training_table import load_dataset
+    out = load_dataset(spark, str(path)).collect()
+    assert len(out) == 1 and out[0]["age"] == 30 and out[0]["monthly_charges"] == 49.9
+    assert out[0]["total_charges"] == 598.8 and out[0]["ticket_rate"] == 1.0
