@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.functions.numeric import ratio_or_null, ratio_or_zero, round_half_even
+from churnkit.functions.numeric import ratio_or_zero, round_half_even
 
 # Smallest probability gap used to clip log loss: machine epsilon of a double.
 LOG_LOSS_EPS = 2.220446049250313e-16
@@ -162,6 +162,3 @@ def overfit_gap(train: DataFrame, validation: DataFrame, keys: list[str], digits
         round_half_even(F.col(f"t_{c}") - F.col(f"v_{c}"), digits).alias(f"{c}_gap")
         for c in ("f1", "accuracy", "roc_auc")])
 
-
-__all__ = ["confusion_counts", "confusion_matrix", "classification_metrics", "probability_metrics",
-           "classification_report", "probability_histogram", "overfit_gap", "ratio_or_null"]

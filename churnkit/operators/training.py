@@ -59,14 +59,20 @@ def _scaler_stage(train: DataFrame) -> SQLTransformer:
 
 
 def fit_classifier(train: DataFrame, params: TreeParams = TreeParams(), seed: int = 42,
-                   label: str = S.LABEL, max_bins: int = 32) -> PipelineModel:
-    """Scaler fitted on ``train``, then boosted trees with log loss on the 16 model features."""
+                   label: str = S.LABEL, max_bins: int = 32, checkpoint_interval: int = 10) -> PipelineModel:
+    """Scaler fitted on ``train``, then boosted trees with log loss on the 16 model features.
+
+    ``checkpoint_interval`` is MLlib's: every that many trees the boosting state
+    is checkpointed (when the session has a checkpoint folder), which bounds
+    lineage for long fits on large data; -1 turns it off.
+    """
     data = train.withColumn("__label", F.col(label).cast("double"))
     assembler = VectorAssembler(inputCols=S.MODEL_FEATURES, outputCol="__features", handleInvalid="error")
     gbt = GBTClassifier(featuresCol="__features", labelCol="__label", lossType="logistic",
                         maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.learning_rate,
                         subsamplingRate=params.subsample, minInstancesPerNode=params.min_samples_leaf,
-                        maxBins=max_bins, seed=seed, predictionCol="__prediction")
+                        maxBins=max_bins, seed=seed, predictionCol="__prediction",
+                        checkpointInterval=checkpoint_interval)
     gbt.setProbabilityCol("__probability").setRawPredictionCol("__raw")
     pipeline = Pipeline(stages=[_scaler_stage(data), assembler, gbt])
     return pipeline.fit(data)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.functions.numeric import is_missing
 from churnkit.operators import explain
-from churnkit.operators.features import derived_columns
 from churnkit.operators.scoring import fixed_probability, predicted_class
 from churnkit.plans.registry import means_of, version_row
 from churnkit.sources.tables import read_table, write_table
@@ -86,10 +85,6 @@ def top_driver_counts(spark: SparkSession, root: str, batch_month: str | None =
         "batch_month", "top_feature", "subscribers", (F.col("subscribers") / F.col("__n").cast("double")).alias("share"))
 
 
-def derived_from_raw(raw: dict) -> dict:
-    return derived_columns(raw)
-
-
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above, latest version, every month.
 def _logit_sql(c: dict) -> str:
     return (f"(-1.5 + 1.8 * CAST({c['contract_type']} = 0 AS DOUBLE) - 1.2 * CAST({c['contract_type']} = 2 AS DOUBLE)"

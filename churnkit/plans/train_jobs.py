@@ -18,7 +18,7 @@ from churnkit.operators import training as tr
 from churnkit.operators.features import assemble_features
 from churnkit.operators.ranking import exact_positions
 from churnkit.plans.evaluation import risk_tier
-from churnkit.plans.training_table import FOLDS, HOLDOUT_SHARE, KEYS, SEED, split_rows, training_rows
+from churnkit.plans.training_table import FOLDS, KEYS, SEED, split_rows, training_rows
 from churnkit.session import run_folder
 from churnkit.sources.tables import write_table
 
@@ -194,13 +194,38 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
     return out
 
 
+def _saved_version_for(spark: SparkSession, root: str, seed: int):
+    """The newest version saved by :func:`train_churn_model` under the checkpoint root for this data and seed."""
+    from churnkit.session import checkpoint_root
+    base = f"{checkpoint_root(spark)}/churnkit/training"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None, None
+    folders = [st.getPath().toString() for st in fs.listStatus(path)
+               if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/versions"))]
+    if not folders:
+        return None, None
+    data_hash = lineage.dataset_fingerprint(training_rows(spark, root)).collect()[0]["fingerprint"]
+    versions = spark.read.parquet(*[f"{f}/versions" for f in folders]).withColumn("__path", F.col("_metadata.file_path"))
+    rows = versions.filter((F.col("data_hash") == data_hash) & (F.col("random_state") == seed)) \
+        .orderBy(F.col("registered_at").desc()).limit(1).collect()
+    if not rows:
+        return None, None
+    folder = rows[0]["__path"].split("/versions/")[0]
+    return f"{folder}/models/{rows[0]['model_version']}", rows[0]["model_version"]
+
+
 def evaluate_saved_model(spark: SparkSession, root: str, model_dir: str | None = None, version: str | None = None,
                          seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Load a saved version, rebuild its holdout by seed, report five metrics (and the class report)."""
     if model_dir is None:
-        out_dir = out_dir or run_folder(spark, "training")
-        version = train_churn_model(spark, root, seed=seed, out_dir=out_dir).collect()[0]["model_version"]
-        model_dir = f"{out_dir}/models/{version}"
+        model_dir, version = _saved_version_for(spark, root, seed)
+    if model_dir is None:
+        folder = run_folder(spark, "training")
+        version = train_churn_model(spark, root, seed=seed, out_dir=folder).collect()[0]["model_version"]
+        model_dir = f"{folder}/models/{version}"
     model = PipelineModel.load(model_dir)
     version = version or model_dir.rstrip("/").split("/")[-1]
     holdout = split_rows(spark, root, seed).filter(F.col("split") == "holdout")
@@ -217,5 +242,4 @@ def evaluate_saved_model(spark: SparkSession, root: str, model_dir: str | None =
 
 
 __all__ = ["fit_classifier", "score_table", "risk_tier_slice", "feature_importance", "shap_values",
-           "shap_importance", "grid_search_cv", "learning_curve", "train_churn_model", "evaluate_saved_model",
-           "HOLDOUT_SHARE"]
+           "shap_importance", "grid_search_cv", "learning_curve", "train_churn_model", "evaluate_saved_model"]
