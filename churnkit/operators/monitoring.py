@@ -77,6 +77,8 @@ def traffic_facts(log: DataFrame) -> DataFrame:
 def observed_requests(log: DataFrame) -> DataFrame:
     """/predict rows answered 200 or 400 (features are observed before scoring), bodies parsed."""
     rows = log.filter((F.col("endpoint") == "/predict") & F.col("status").isin(200, 400))
+    if not log.isStreaming:
+        rows = rq.spread_for_parsing(rows.select("ts", "body"))
     return rq.parse_bodies(rows.select("ts", "body"))
 
 

@@ -73,6 +73,18 @@ def parse_bodies(df: DataFrame, body_col: str = "body", fields: list[str] = S.RA
         .otherwise(F.lit("ok")).alias(f"__status_{f}") for f in fields])
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before parsing when the scan gives fewer tasks than cores.
+
+    Large inputs arrive in many splits and are parsed where they are read; a
+    small input in one Parquet row group would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def request_errors(fields: list[str] = S.RAW_FEATURES) -> Column:
     """Array of '<field>:missing' / '<field>:invalid' entries, in field order."""
     entries = [F.when(F.col(f"__status_{f}") != "ok", F.concat(F.lit(f"{f}:"), F.col(f"__status_{f}")))
