@@ -163,3 +163,18 @@ v AS (SELECT t.feature, sum(n_baseline * pow(value - mean, 2)) / any_value(n_b)
 SELECT feature, distance, distance / greatest(sqrt(greatest(var, 0)), 0.001) AS score,
        distance / greatest(sqrt(greatest(var, 0)), 0.001) >= 0.1 AS drifted FROM v
 """
+
+KS_DRIFT_SQL = f"""
+WITH t AS ({_DRIFT_TOTALS_SQL}),
+d AS (SELECT feature, max(abs(cb / n_b::DOUBLE - cc / n_c::DOUBLE)) AS statistic, any_value(n_b) AS nb,
+             any_value(n_c) AS nc FROM t GROUP BY feature),
+l AS (SELECT *, statistic * sqrt(nb * nc / (nb + nc)::DOUBLE) AS lam FROM d),
+q AS (SELECT feature, statistic, CASE
+        WHEN lam <= 0 THEN 1.0
+        WHEN lam < 1.18 THEN 1 - sqrt(2 * pi()) / lam
+             * list_sum([pow(exp(-pi() * pi() / (8 * lam * lam)), (2 * k - 1) * (2 * k - 1)) FOR k IN range(1, 50)])
+        ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * lam * lam) FOR k IN range(1, 101)]) END AS p
+      FROM l)
+SELECT feature, statistic, least(greatest(p, 0.0), 1.0) AS p_value, least(greatest(p, 0.0), 1.0) <= 0.05 AS drifted
+FROM q
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import monitoring as mon
+from churnkit.plans import request_jobs
 from churnkit.session import run_folder
 from churnkit.sources.tables import table_path, write_table
 from churnkit.streaming import monitoring as smon
@@ -150,3 +151,84 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS win
        avg(churn_probability) AS mean_probability
 FROM w GROUP BY ws
 """
+
+_OBSERVED_SQL = f"""
+SELECT p.* FROM ({request_jobs.PARSE_PREDICT_REQUESTS_SQL}) p
+JOIN (SELECT DISTINCT request_id FROM api_requests WHERE endpoint = '/predict' AND status IN (200, 400)) o
+  USING (request_id)
+"""
+
+REQUEST_FEATURE_HISTOGRAMS_SQL = f"""
+WITH v AS (UNPIVOT (SELECT age, tenure_months, monthly_charges, num_tickets FROM ({_OBSERVED_SQL}))
+           ON COLUMNS(*) INTO NAME feature VALUE value),
+b AS (SELECT 'age' AS feature, unnest([20, 25, 30, 35, 40, 45, 50, 55, 60, 65, 70, 'Infinity'::DOUBLE]) AS le
+      UNION ALL SELECT 'tenure_months', unnest([6, 12, 18, 24, 30, 36, 42, 48, 54, 60, 'Infinity'::DOUBLE])
+      UNION ALL SELECT 'monthly_charges', unnest([20, 30, 40, 50, 60, 70, 80, 90, 100, 'Infinity'::DOUBLE])
+      UNION ALL SELECT 'num_tickets', unnest([0, 1, 2, 3, 4, 5, 6, 7, 8, 'Infinity'::DOUBLE]))
+SELECT b.feature, b.le::DOUBLE AS le, count(*) FILTER (WHERE v.value <= b.le) AS bucket_count,
+       count(*) AS total_count, sum(v.value) AS total_sum
+FROM b JOIN v USING (feature) GROUP BY b.feature, b.le
+"""
+
+REQUEST_CATEGORY_COUNTS_SQL = f"""
+WITH v AS (UNPIVOT (SELECT contract_type, internet_service FROM ({_OBSERVED_SQL}))
+           ON COLUMNS(*) INTO NAME feature VALUE code)
+SELECT feature, CAST(code AS VARCHAR) AS value, count(*) AS requests FROM v GROUP BY ALL
+"""
+
+
+def _bucket_quantile_sql(cum: str, bounds: list[float], q: float) -> str:
+    """Interpolated quantile from a list of cumulative bucket counts (DuckDB list expressions)."""
+    b = "[" + ", ".join("'Infinity'::DOUBLE" if x == float("inf") else repr(x) for x in bounds) + "]"
+    finite = max(x for x in bounds if x != float("inf"))
+    rank = f"({q} * {cum}[len({cum})])"
+    idx = f"list_position([c >= {rank} FOR c IN {cum}], true)"
+    lower = f"(CASE WHEN {idx} > 1 THEN {b}[{idx} - 1] ELSE 0.0 END)"
+    below = f"(CASE WHEN {idx} > 1 THEN {cum}[{idx} - 1] ELSE 0 END)"
+    return (f"(CASE WHEN {b}[{idx}] = 'Infinity'::DOUBLE THEN {finite} "
+            f"ELSE {lower} + ({b}[{idx}] - {lower}) * ({rank} - {below}) / ({cum}[{idx}] - {below}) END)")
+
+
+def _cumulative_sql(bounds: list[float]) -> str:
+    """A list of cumulative bucket counts of ``x`` (DuckDB)."""
+    def bound(b):
+        return "'Infinity'::DOUBLE" if b == float("inf") else repr(b)
+    return "[" + ", ".join(f"count(*) FILTER (WHERE x <= {bound(b)})" for b in bounds) + "]"
+
+
+_MODEL_CUM = _cumulative_sql(mon.MODEL_BOUNDS)
+_HTTP_CUM = _cumulative_sql(mon.HTTP_BOUNDS)
+
+MODEL_LATENCY_QUANTILES_SQL = f"""
+WITH r AS (SELECT epoch_us(ts) AS us, model_latency_s AS x FROM {_LOG_SQL}
+           WHERE endpoint = '/predict' AND status = 200 AND model_latency_s IS NOT NULL),
+w AS (SELECT (us - us % 15000000) - k * 15000000 AS ws, x FROM r, range(20) t(k)),
+c AS (SELECT ws, {_MODEL_CUM} AS cum FROM w GROUP BY ws)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end,
+       {_bucket_quantile_sql("cum", mon.MODEL_BOUNDS, 0.5)} AS p50,
+       {_bucket_quantile_sql("cum", mon.MODEL_BOUNDS, 0.95)} AS p95,
+       {_bucket_quantile_sql("cum", mon.MODEL_BOUNDS, 0.99)} AS p99
+FROM c
+"""
+
+ENDPOINT_LATENCY_P95_SQL = f"""
+WITH r AS (SELECT epoch_us(ts) AS us, endpoint, http_latency_s AS x FROM {_LOG_SQL}),
+w AS (SELECT (us - us % 15000000) - k * 15000000 AS ws, endpoint, x FROM r, range(20) t(k)),
+c AS (SELECT ws, endpoint, {_HTTP_CUM} AS cum FROM w GROUP BY ws, endpoint)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, endpoint,
+       {_bucket_quantile_sql("cum", mon.HTTP_BOUNDS, 0.95)} AS p95
+FROM c
+"""
+
+WINDOWED_FEATURE_HISTOGRAMS_SQL = f"""
+WITH o AS (SELECT ts, age, tenure_months, monthly_charges FROM ({_OBSERVED_SQL})),
+v AS (SELECT epoch_us(ts) AS us, feature, value FROM
+        (UNPIVOT o ON age, tenure_months, monthly_charges INTO NAME feature VALUE value)),
+w AS (SELECT (us - us % 15000000) - k * 15000000 AS ws, feature, value FROM v, range(120) t(k)),
+b AS (SELECT 'age' AS feature, unnest([20, 25, 30, 35, 40, 45, 50, 55, 60, 65, 70, 'Infinity'::DOUBLE]) AS le
+      UNION ALL SELECT 'tenure_months', unnest([6, 12, 18, 24, 30, 36, 42, 48, 54, 60, 'Infinity'::DOUBLE])
+      UNION ALL SELECT 'monthly_charges', unnest([20, 30, 40, 50, 60, 70, 80, 90, 100, 'Infinity'::DOUBLE]))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 1800000000) AS window_end, w.feature,
+       b.le::DOUBLE AS le, count(*) FILTER (WHERE w.value <= b.le) AS bucket_count
+FROM w JOIN b USING (feature) GROUP BY ws, w.feature, b.le
+"""

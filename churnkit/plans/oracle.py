@@ -40,7 +40,13 @@ REFERENCE_SQL = {
     "drift_test_choice": drift_jobs.DRIFT_TEST_CHOICE_SQL,
     "jensen_shannon_drift": drift_jobs.JENSEN_SHANNON_DRIFT_SQL,
     "wasserstein_drift": drift_jobs.WASSERSTEIN_DRIFT_SQL,
+    "ks_drift": drift_jobs.KS_DRIFT_SQL,
     "request_counts": monitoring_jobs.REQUEST_COUNTS_SQL,
+    "request_feature_histograms": monitoring_jobs.REQUEST_FEATURE_HISTOGRAMS_SQL,
+    "model_latency_quantiles": monitoring_jobs.MODEL_LATENCY_QUANTILES_SQL,
+    "windowed_feature_histograms": monitoring_jobs.WINDOWED_FEATURE_HISTOGRAMS_SQL,
+    "endpoint_latency_p95": monitoring_jobs.ENDPOINT_LATENCY_P95_SQL,
+    "request_category_counts": monitoring_jobs.REQUEST_CATEGORY_COUNTS_SQL,
     "prediction_counts": monitoring_jobs.PREDICTION_COUNTS_SQL,
     "probability_summary": monitoring_jobs.PROBABILITY_SUMMARY_SQL,
     "cumulative_churn_rate": monitoring_jobs.CUMULATIVE_CHURN_RATE_SQL,
