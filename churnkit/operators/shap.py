@@ -3,9 +3,9 @@
 Trees are read from the saved model's node data (split feature, threshold,
 children, leaf value and the training row count of every node), which is a
 few kilobytes per tree and is shipped to every task with the function.  Rows
-are processed in Arrow batches by ``mapInPandas``; each row runs Algorithm 2
+are processed in Arrow batches by ``mapInPandas``; each batch runs Algorithm 2
 of Lundberg, Erion and Lee, "Consistent Individualized Feature Attribution for
-Tree Ensembles" (2018), on every tree.  MLlib's class-1 log-odds are
+Tree Ensembles" (2018), on every tree, vectorized over the batch's rows.  MLlib's class-1 log-odds are
 2 * sum(weight * tree value), so values are scaled by 2 * weight.
 """
 
@@ -65,62 +65,76 @@ def trees_from_saved_model(spark: SparkSession, gbt_path: str, tree_weights: lis
 
 
 def _extend(d, z, o, w, pz, po, pi):
+    """Grow the path by one feature; z, o, w hold one array (over rows) per path element."""
     n = len(d)
-    d, z, o, w = d + [pi], z + [pz], o + [po], w + [1.0 if n == 0 else 0.0]
+    d, z, o = d + [pi], z + [pz], o + [po]
+    w = list(w) + [np.ones_like(pz) if n == 0 else np.zeros_like(pz)]
     for i in range(n - 1, -1, -1):
-        w[i + 1] += po * w[i] * (i + 1) / (n + 1)
-        w[i] = pz * w[i] * (n - i) / (n + 1)
+        w[i + 1] = w[i + 1] + po * w[i] * ((i + 1) / (n + 1))
+        w[i] = pz * w[i] * ((n - i) / (n + 1))
     return d, z, o, w
 
 
+def _safe(x):
+    return np.where(x == 0, 1.0, x)
+
+
 def _unwind(d, z, o, w, i):
+    """Remove path element ``i``, undoing its extension, for all rows at once."""
     n = len(d) - 1
-    d, z, o, w = list(d), list(z), list(o), list(w)
+    w = list(w)
     carry = w[n]
+    oi, zi = o[i], z[i]
+    hot = oi != 0
     for j in range(n - 1, -1, -1):
-        if o[i] != 0:
-            tmp = w[j]
-            w[j] = carry * (n + 1) / ((j + 1) * o[i])
-            carry = tmp - w[j] * z[i] * (n - j) / (n + 1)
-        else:
-            w[j] = w[j] * (n + 1) / (z[i] * (n - j))
+        tmp = w[j]
+        w_hot = carry * (n + 1) / ((j + 1) * _safe(oi))
+        carry = np.where(hot, tmp - w_hot * zi * ((n - j) / (n + 1)), carry)
+        w[j] = np.where(hot, w_hot, tmp * (n + 1) / (_safe(zi) * (n - j)))
+    d, z, o = list(d), list(z), list(o)
     for j in range(i, n):
         d[j], z[j], o[j] = d[j + 1], z[j + 1], o[j + 1]
     return d[:n], z[:n], o[:n], w[:n]
 
 
-def _unwound_sum(d, z, o, w, i) -> float:
-    return float(sum(_unwind(d, z, o, w, i)[3]))
+def _unwound_sum(d, z, o, w, i):
+    return sum(_unwind(d, z, o, w, i)[3])
+
+
+def tree_shap(X: np.ndarray, tree: Tree, phi: np.ndarray, scale: float) -> None:
+    """Add ``scale`` times the path-dependent SHAP values of every row of ``X`` on one tree to ``phi``.
 
+    The recursion visits each node once for all rows: the features along a
+    path are the same for every row, only the path weights differ, and those
+    are arrays over the rows.
+    """
+    rows = X.shape[0]
 
-def tree_shap(x: np.ndarray, tree: Tree, phi: np.ndarray, scale: float) -> None:
-    """Add ``scale`` times the path-dependent SHAP values of one row on one tree to ``phi``."""
     def recurse(j, d, z, o, w, pz, po, pi):
         d, z, o, w = _extend(d, z, o, w, pz, po, pi)
         if tree.left[j] < 0:
             for i in range(1, len(d)):
-                phi[d[i]] += scale * _unwound_sum(d, z, o, w, i) * (o[i] - z[i]) * tree.value[j]
+                phi[:, d[i]] += scale * _unwound_sum(d, z, o, w, i) * (o[i] - z[i]) * tree.value[j]
             return
         f = tree.feature[j]
-        hot, cold = (tree.left[j], tree.right[j]) if x[f] <= tree.threshold[j] else (tree.right[j], tree.left[j])
-        iz = io = 1.0
+        goes_left = (X[:, f] <= tree.threshold[j]).astype(float)
+        iz, io = np.ones(rows), np.ones(rows)
         k = next((i for i in range(1, len(d)) if d[i] == f), None)
         if k is not None:
             iz, io = z[k], o[k]
             d, z, o, w = _unwind(d, z, o, w, k)
-        rj = tree.cover[j]
-        recurse(hot, d, z, o, w, iz * tree.cover[hot] / rj, io, f)
-        recurse(cold, d, z, o, w, iz * tree.cover[cold] / rj, 0.0, f)
+        left, right, rj = tree.left[j], tree.right[j], tree.cover[j]
+        recurse(left, d, z, o, w, iz * (tree.cover[left] / rj), io * goes_left, f)
+        recurse(right, d, z, o, w, iz * (tree.cover[right] / rj), io * (1.0 - goes_left), f)
 
-    recurse(0, [], [], [], [], 1.0, 1.0, -1)
+    recurse(0, [], [], [], [], np.ones(rows), np.ones(rows), -1)
 
 
 def shap_matrix(X: np.ndarray, trees: list[Tree], margin_scale: float = 2.0) -> tuple[np.ndarray, float]:
     """SHAP values (rows x features) and the base value, in log-odds."""
     phi = np.zeros(X.shape)
-    for r in range(X.shape[0]):
-        for t in trees:
-            tree_shap(X[r], t, phi[r], margin_scale * t.weight)
+    for t in trees:
+        tree_shap(X, t, phi, margin_scale * t.weight)
     base = margin_scale * sum(t.weight * t.expected_value() for t in trees)
     return phi, base
 
