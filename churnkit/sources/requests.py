@@ -15,7 +15,7 @@ Conversion rules per field:
 A field is ``missing`` when its key is absent or the body is not a JSON object,
 ``invalid`` when present but not convertible.  Keys are case-sensitive, unknown
 keys are ignored and a repeated key keeps its last value (this needs
-``spark.sql.variant.allowDuplicateKeys``, set by :mod:`churnkit.session`).
+``spark.sql.variant.allowDuplicateKeys``, which the parser turns on for its session).
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ def parse_bodies(df: DataFrame, body_col: str = "body", fields: list[str] = S.RA
     The body is parsed once; each later step reads the previous step's columns,
     so no step repeats the parse.
     """
+    # The rule that a repeated key keeps its last value needs this runtime setting.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col(body_col)
     keep = list(df.columns)
     parsed = df.withColumn("__v", F.when(F.ltrim(body).startswith("{"), F.try_parse_json(body)))
