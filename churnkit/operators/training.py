@@ -154,7 +154,8 @@ def learning_curve(ordered: DataFrame, params: TreeParams, folds: int = 5, seed:
     (row, held-out fold) pair, as :func:`churnkit.plans.train_jobs` lays out.
     """
     ordered = ordered.persist()
-    sizes_by_fold = {r["k"]: r["m"] for r in ordered.groupBy("k").agg(F.count(F.lit(1)).alias("m")).collect()}
+    parts = ordered.filter(F.col("k") < folds).groupBy("k").agg(F.count(F.lit(1)).alias("m")).collect()
+    sizes_by_fold = {r["k"]: r["m"] for r in parts}
     sizes = learning_curve_sizes(min(sizes_by_fold.values()))
 
     def task(s: int, k: int):
