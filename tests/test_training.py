@@ -41,3 +41,13 @@ def test_small_model_invariants(spark, tables_dir):
     assert np.max(np.abs(joined.s + joined.b - 2 * joined.m)) < 1e-6
     assert set(shap.feature) == set(S.MODEL_FEATURES)
     rows.unpersist()
+
+
+def test_learning_curve_sizes_follow_the_smallest_training_part(spark, tables_dir):
+    folds = split_rows(spark, tables_dir).filter(F.col("split") == "train").groupBy("fold").count().collect()
+    total = sum(r["count"] for r in folds)
+    m = min(total - r["count"] for r in folds)
+    out = sorted(train_jobs.learning_curve(spark, tables_dir, n_estimators=3, max_depth=2).collect(),
+                 key=lambda r: r["train_size"])
+    assert [r["train_size"] for r in out] == sorted({int(f / 10 * m + 1e-9) for f in range(1, 11)})
+    assert all(0 <= r["train_f1_mean"] <= 1 and 0 <= r["val_f1_mean"] <= 1 for r in out)
