@@ -56,3 +56,19 @@ def test_scoring_stream_restarts_without_repeats(spark, tables_dir):
     assert out.count() == out.select("request_id").distinct().count() == expected.count()
     p = out.agg(F.min("churn_probability"), F.max("churn_probability")).collect()[0]
     assert 0 <= p[0] <= p[1] <= 1
+
+
+def test_inference_log_agrees_with_scoring_stream(spark, tables_dir):
+    from churnkit.plans import stream_jobs
+    scored = stream_jobs.score_request_stream(spark, tables_dir).select("request_id", "churn_probability")
+    log = stream_jobs.inference_log(spark, tables_dir)
+    joined = log.join(scored.withColumnRenamed("churn_probability", "p"), "request_id")
+    assert joined.count() == log.count() == scored.count()
+    assert joined.filter(F.abs(F.col("churn_probability") - F.col("p")) > 1e-12).count() == 0
+    bad = log.filter((F.col("n_contributions") != F.size("contributions"))
+                     | (F.col("n_contributions") > 8)
+                     | ((F.col("n_contributions") == 0) & (F.col("top_feature") != "N/A"))
+                     | ((F.col("n_contributions") > 0) & (F.col("top_feature") != F.col("contributions")[0]["feature"])))
+    assert bad.count() == 0
+    registry = {r["model_version"] for r in spark.read.parquet(f"{tables_dir}/model_registry.parquet").collect()}
+    assert {r["model_version"] for r in log.select("model_version").distinct().collect()} <= registry
