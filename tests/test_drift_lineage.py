@@ -24,6 +24,7 @@ def test_tail_probabilities_known_values():
 
 
 def sides(spark, shift=0.0, n=1200, seed=5):
+    """Made-up baseline rows and a copy, optionally shifted."""
     rnd = random.Random(seed)
     rows = [(float(int(rnd.gauss(45, 14))), float(rnd.random() < 0.5), float(rnd.choice([0, 1, 2]))) for _ in range(n)]
     base = spark.createDataFrame(rows, "age double, flag double, code double")

@@ -18,6 +18,7 @@ TYPES = ("subscriber_id bigint, extracted_at timestamp, gender bigint, age bigin
          "tenure_months bigint, monthly_charges double, contract_type bigint, payment_method bigint, "
          "paperless_billing bigint, internet_service bigint, online_security bigint, tech_support bigint, "
          "num_tickets double, churn bigint")
+# A made-up subscriber row that passes every rule; the tests change one value at a time.
 VALID = [0, 30, 0, 0, 12, 49.9, 1, 1, 0, 1, 0, 0, 1.0, 0]
 TS = dt.datetime(2024, 1, 1)
 
