@@ -1,9 +1,9 @@
 """Monitoring panels of the scoring API, kept up to date by one streaming job.
 
-Each panel job runs the monitoring stream over the request log (processing
-what is there, then stopping) into a fresh folder below the session's
-checkpoint root, and evaluates the panel on the accumulated facts.
-``monitoring_dashboard`` runs the stream once and writes every panel.
+Each panel job brings the monitoring stream over the request log up to date
+(processing what arrived since its last run, then stopping; one checkpoint
+per log below the session's checkpoint root) and evaluates the panel on the
+accumulated facts.  ``monitoring_dashboard`` does the same and writes every panel.
 """
 
 from __future__ import annotations
@@ -13,16 +13,26 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import monitoring as mon
 from churnkit.plans import request_jobs
-from churnkit.session import run_folder
+from churnkit.session import checkpoint_root
 from churnkit.sources.tables import table_path, write_table
 from churnkit.streaming import monitoring as smon
+from churnkit.streaming.source import source_key
+
+
+def monitoring_folder(spark: SparkSession, log_path: str) -> str:
+    """The one checkpoint-and-facts folder of the monitoring stream over ``log_path``."""
+    return f"{checkpoint_root(spark)}/churnkit/monitoring/{source_key(spark, log_path)}"
 
 
 def run_facts(spark: SparkSession, root: str, tables=smon.FACT_TABLES, folder: str | None = None) -> dict[str, DataFrame]:
-    """Run the monitoring stream to the end of the log; return the fact tables it wrote."""
-    folder = folder or run_folder(spark, "monitoring")
+    """Bring the monitoring stream up to the end of the log; return its fact tables.
+
+    The stream keeps one checkpoint per request log, so each call resumes where
+    the last one stopped and processes only requests that arrived since.
+    """
     log_path = table_path(root, "api_requests")
-    query = smon.start_monitoring(spark, log_path, f"{folder}/facts", f"{folder}/checkpoint", tables)
+    folder = folder or monitoring_folder(spark, log_path)
+    query = smon.start_monitoring(spark, log_path, f"{folder}/facts", f"{folder}/checkpoint", smon.FACT_TABLES)
     query.awaitTermination()
     schema = spark.read.parquet(log_path).schema
     return {t: smon.read_facts(spark, f"{folder}/facts", t, schema) for t in tables}
@@ -30,7 +40,7 @@ def run_facts(spark: SparkSession, root: str, tables=smon.FACT_TABLES, folder: s
 
 def panel(spark: SparkSession, root: str, name: str) -> DataFrame:
     table, fn = mon.PANELS[name]
-    return fn(run_facts(spark, root, (table,))[table])
+    return fn(run_facts(spark, root)[table])
 
 
 def request_counts(spark, root): return panel(spark, root, "request_counts")

@@ -15,6 +15,23 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """A stable name for a stream over ``path``: its location, plus size and time when it is one file.
+
+    A folder that files are appended to keeps its name, so jobs over it resume
+    the same checkpoint; a file replaced in place gets a new one.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    text = fs.makeQualified(p).toString()
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        status = fs.getFileStatus(p)
+        text += f":{status.getLen()}:{status.getModificationTime()}"
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A folder is streamed file by file; a single Parquet file is matched by a glob."""
     return path + "*" if _is_file(spark, path) else path
