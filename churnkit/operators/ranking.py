@@ -37,11 +37,18 @@ def bucket_count(total_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int
     return int(max(1, min(MAX_BUCKETS, math.ceil(total_rows / rows_per_bucket))))
 
 
+# Largest bucket-offset table (strata x buckets rows) that is broadcast.
+MAX_BROADCAST_OFFSETS = 1 << 20
+
+
 def exact_positions(df: DataFrame, strata: list[str], seed: int, total_rows: int | None = None,
-                    position_col: str = "position", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                    position_col: str = "position", chunk_rows: int = CHUNK_ROWS,
+                    n_strata: int | None = None) -> DataFrame:
     """``df`` with ``position``: 0-based rank within its stratum in seeded hash order.
 
-    ``total_rows`` sizes the bucket count; it is counted when not given.
+    ``total_rows`` sizes the bucket count; it is counted when not given.  The
+    bucket-offset table is broadcast only when ``n_strata`` bounds it below
+    :data:`MAX_BROADCAST_OFFSETS` rows; otherwise it is joined by key.
     """
     content = list(df.columns)
     if total_rows is None:
@@ -59,7 +66,8 @@ def exact_positions(df: DataFrame, strata: list[str], seed: int, total_rows: int
         (F.sum("__in_bucket").over(w_offsets) - F.col("__in_bucket")).alias("__bucket_start"))
     w_rows = Window.partitionBy(*strata, "__bucket").orderBy("__h1", "__h2") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = (distinct.join(F.broadcast(offsets), [*strata, "__bucket"])
+    small_offsets = n_strata is not None and n_strata * buckets <= MAX_BROADCAST_OFFSETS
+    started = (distinct.join(F.broadcast(offsets) if small_offsets else offsets, [*strata, "__bucket"])
                .withColumn("__start", F.col("__bucket_start")
                            + F.sum("__copies").over(w_rows) - F.col("__copies")))
     small = started.filter(F.col("__copies") <= chunk_rows) \

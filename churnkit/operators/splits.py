@@ -54,7 +54,7 @@ def stratified_split(df: DataFrame, label: str, holdout_share: float = 0.25, see
     """
     counts = {k[0]: v for k, v in stratum_counts(df, [label]).items()}
     quotas = stratified_train_quotas(counts, holdout_share)
-    ranked = exact_positions(df, [label], seed, total_rows=sum(counts.values()))
+    ranked = exact_positions(df, [label], seed, total_rows=sum(counts.values()), n_strata=len(counts))
     quota = _lookup(F.col(label), quotas, 0)
     out = ranked.withColumn(split_col, F.when(F.col("position") < quota, "train").otherwise("holdout"))
     if folds:
@@ -73,5 +73,5 @@ def random_split(df: DataFrame, current_share: float = 0.25, seed: int = 42,
     """Add ``side``: exactly ``ceil(share * n)`` rows 'current', the rest 'baseline'; no stratification."""
     n = df.count()
     n_current = holdout_size(n, current_share)
-    ranked = exact_positions(df.withColumn("__one", F.lit(1)), ["__one"], seed, total_rows=n).drop("__one")
+    ranked = exact_positions(df.withColumn("__one", F.lit(1)), ["__one"], seed, total_rows=n, n_strata=1).drop("__one")
     return ranked.withColumn(side_col, F.when(F.col("position") < n_current, names[1]).otherwise(names[0]))

@@ -129,7 +129,7 @@ def learning_curve(spark: SparkSession, root: str, n_estimators: int = 100, max_
     train = _split(spark, root, seed).filter(F.col("split") == "train").drop("position", "split")
     ks = spark.range(FOLDS).select(F.col("id").alias("k"))
     parts = train.crossJoin(F.broadcast(ks)).filter(F.col("fold") != F.col("k"))
-    ordered = exact_positions(parts, ["k"], seed + 1).withColumnRenamed("position", "order")
+    ordered = exact_positions(parts, ["k"], seed + 1, n_strata=FOLDS).withColumnRenamed("position", "order")
     held = train.withColumn("k", F.col("fold") + FOLDS).withColumn("order", F.lit(0).cast("long"))
     results = tr.learning_curve(ordered.unionByName(held), params, FOLDS, seed, parallelism)
     df = spark.createDataFrame([(r["train_size"], r["fold"], r["train_f1"], r["val_f1"]) for r in results],
