@@ -42,19 +42,20 @@ def apply_required_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """This application's folder below the shared ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, sinks and lineage cuts live below it.  Raises when
-    the session names none, since a machine-local folder would not survive the
+    Streaming checkpoints, sinks and lineage cuts live below it.  The folder is
+    set once per application from the session's setting; it raises when the
+    session names none, since a machine-local folder would not survive the
     loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
