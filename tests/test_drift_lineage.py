@@ -78,3 +78,15 @@ def test_fingerprint_ignores_order_and_partitioning(spark):
     zeros = spark.createDataFrame([(0.0,)], "v double")
     negzero = spark.createDataFrame([(-0.0,)], "v double")
     assert lineage.dataset_fingerprint(zeros).collect() == lineage.dataset_fingerprint(negzero).collect()
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark, tables_dir):
+    from churnkit.plans import training_table
+    approx = {r["feature"]: r for r in training_table.describe_features_approx(spark, tables_dir).collect()}
+    data = training_table.training_rows(spark, tables_dir).toPandas()
+    for feature, row in approx.items():
+        values = data[feature].astype(float)
+        n = len(values)
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            v = row[col]
+            assert (values < v).sum() / n <= q + 0.01 and (values <= v).sum() / n >= q - 0.01, (feature, col)
