@@ -18,24 +18,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import slices
-from churnkit.llm.tokens import CACHE_PARTS, PartCache, gather
-
-# The published split pattern of byte-level BPE vocabularies.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-
-def byte_letters() -> list[str]:
-    """The printable letter that stands for each byte in a byte-level vocabulary: printable
-    Latin-1 bytes stand for themselves, the others for the letters from 256 on, in order."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    other = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(other)) for b in range(256)]
-
+from churnkit.llm.tokens import TextEncoder, byte_letters, gather
 
 class PairIndexEncoder:
     """Vocabulary and merges of a byte-level BPE tokenizer file."""
@@ -55,18 +42,14 @@ class PairIndexEncoder:
         self.left, self.right, self.merged = left, right, merged
 
         byte_of = {c: b for b, c in enumerate(letters)}
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        pieces = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if token not in self.special}
-        pieces |= {i: token.encode() for token, i in self.special.items()}
-        self.max_id = max(pieces)
-        ordered = [pieces.get(i, b"") for i in range(self.max_id + 1)]
+        self.text = TextEncoder(spec, self.encode_words)
+        special = self.text.special
+        pieces = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if token not in special}
+        pieces |= {i: token.encode() for token, i in special.items()}
+        ordered = [pieces.get(i, b"") for i in range(self.text.max_id + 1)]
         self.piece_bytes = np.frombuffer(b"".join(ordered), np.uint8)
         self.piece_lengths = np.array([len(p) for p in ordered], np.int64)
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
-        self.words = PartCache(self._encode_words_and_special, self.max_id, CACHE_PARTS // 2)
-        self.parts = PartCache(self._encode_parts, self.max_id, CACHE_PARTS // 2)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of symbols, -1 where no merge exists."""
@@ -74,7 +57,7 @@ class PairIndexEncoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], -1)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word by itself, word after word, and how many each has."""
         raw = [w.encode() for w in words]
         sizes = np.array([len(r) for r in raw], np.int64)
@@ -133,30 +116,9 @@ class PairIndexEncoder:
         kept = np.append(0, np.cumsum(alive))
         return symbols[:count][alive].astype(np.uint32), kept[ends] - kept[ends - sizes]
 
-    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of stretches of text: cut at special tokens, then into words."""
-        words, sizes = [], []
-        for part in parts:
-            stretches = self.special_split.split(part) if self.special_split else [part]
-            found = [w for i, s in enumerate(stretches) for w in ([s] if i % 2 else WORDS.findall(s))]
-            words += found
-            sizes.append(len(found))
-        ids, bounds = self.words.look_up(words)
-        edges = np.append(0, np.cumsum(sizes))
-        return ids, np.diff(bounds[edges])
-
-    def _encode_words_and_special(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = self._encode_words(["" if w in self.special else w for w in words])
-        special = [i for i, w in enumerate(words) if w in self.special]
-        if special:
-            at = np.cumsum(lengths)[special]
-            ids = np.insert(ids, at, [self.special[words[i]] for i in special])
-            lengths[special] = 1
-        return ids, lengths
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the n + 1 offsets of each text's ids."""
-        return self.parts.encode(texts)
+        return self.text.encode(texts)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of some ids in UTF-8; bytes that form no character become U+FFFD."""

@@ -37,7 +37,7 @@ class GramCounter:
         self.number: dict[str, int] = {}
         self.grams: list[str] = []
         self.order = np.zeros(0, np.int64)
-        self.words = PartCache(self._grams_of, 0, 600_000)
+        self.words = PartCache(self._grams_of)
 
     def _grams_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []

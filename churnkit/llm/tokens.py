@@ -8,13 +8,15 @@ each task keeps the ids of those it has met.
 from __future__ import annotations
 
 import json
-import os
 import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 
-CACHE_PARTS = 1_200_000
+# The published split pattern of byte-level BPE vocabularies.
+WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+CACHE_PARTS = 600_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
 
@@ -61,8 +63,8 @@ class PartCache:
     how many each has.
     """
 
-    def __init__(self, encode_parts, max_id: int, limit: int = CACHE_PARTS):
-        self.encode_parts, self.max_id, self.limit = encode_parts, max_id, limit
+    def __init__(self, encode_parts, limit: int = CACHE_PARTS):
+        self.encode_parts, self.limit = encode_parts, limit
         self._forget()
 
     def _forget(self) -> None:
@@ -91,38 +93,83 @@ class PartCache:
         lengths = self.lengths[at]
         return gather(self.ids, self.starts[at], lengths), np.append(0, np.cumsum(lengths))
 
+
+def byte_letters() -> list[str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 bytes stand for themselves, the others for the letters from 256 on, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    other = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(other)) for b in range(256)]
+
+
+class TextEncoder:
+    """Encodes whole texts with a byte-level vocabulary, given how to encode words by themselves.
+
+    ``spec`` is the content of a tokenizer file; ``encode_words`` takes a list of words and returns
+    their ids, one after another, and how many each has.
+    """
+
+    def __init__(self, spec: dict, encode_words):
+        before = spec.get("pre_tokenizer") or {}
+        if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec.get("normalizer"):
+            raise ValueError("only byte-level tokenizers without normalizer or added space can encode parts")
+        added = spec.get("added_tokens") or []
+        if any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in added):
+            raise ValueError("an added token reaches over a space")
+        self.special = {t["content"]: t["id"] for t in added}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
+        self.max_id = max([*spec["model"]["vocab"].values(), *self.special.values()])
+        self.encode_words = encode_words
+        self.words, self.parts = PartCache(self._encode_words), PartCache(self._encode_parts)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = self.encode_words(["" if w in self.special else w for w in words])
+        special = [i for i, w in enumerate(words) if w in self.special]
+        if special:
+            ids = np.insert(ids, np.cumsum(lengths)[special], [self.special[words[i]] for i in special])
+            lengths[special] = 1
+        return ids, lengths
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of stretches of text: cut at special tokens, then into words."""
+        words, edges = [], [0]
+        for part in parts:
+            stretches = self.special_split.split(part) if self.special_split else [part]
+            for i, stretch in enumerate(stretches):
+                words += [stretch] if i % 2 else WORDS.findall(stretch)
+            edges.append(len(words))
+        ids, bounds = self.words.look_up(words)
+        return ids, np.diff(bounds[edges])
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, text after text, and the n + 1 offsets of each text's ids; null is empty."""
         keys, edges = keys_of(texts)
-        ids, bounds = self.look_up(keys, part_of)
+        ids, bounds = self.parts.look_up(keys, part_of)
         return ids, bounds[edges]
 
+    def count_parts(self, keys: list[str]) -> np.ndarray:
+        """How many tokens each part has, given the keys of :func:`keys_of`."""
+        at = self.parts.positions(keys, part_of)
+        return self.parts.lengths[at]
+
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str) -> PartCache:
-    """The encoder of a tokenizer file, one per worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def load_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, one per worker process; the library's model encodes the words."""
     from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    before = spec.get("pre_tokenizer") or {}
-    if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec.get("normalizer"):
-        raise ValueError(f"{path}: only byte-level tokenizers without normalizer or added space can encode parts")
-    if any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in spec.get("added_tokens", ())):
-        raise ValueError(f"{path}: an added token reaches over a space")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    model, letters = Tokenizer.from_file(path).model, dict(enumerate(byte_letters()))
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids: list[int] = []
-        lengths = np.empty(len(parts), np.int64)
-        for low in range(0, len(parts), 20_000):
-            for i, e in enumerate(tokenizer.encode_batch_fast(parts[low: low + 20_000], add_special_tokens=False), low):
-                got = e.ids
-                lengths[i] = len(got)
-                ids += got
-        return np.array(ids, np.uint32), lengths
-
-    return PartCache(encode_parts, tokenizer.get_vocab_size() - 1)
+        edges = [0]
+        for word in words:
+            if word:
+                ids += [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+            edges.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(edges)
+
+    return TextEncoder(spec, encode_words)
