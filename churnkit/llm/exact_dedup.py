@@ -55,8 +55,8 @@ def add_to_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col:
     known = spark.table(index)
     groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("first_id").alias("keep_id")) \
         .write.insertInto(index)
-    # Copies share a group; only groups of several rows, or known before, need to be looked up.
-    decided = groups.join(spark.table(index).hint("merge"), "digest").select("digest", "keep_id", "group_size")
+    # Saved, so that the next join shuffles both sides and can split the rows of a text with many copies.
+    decided = saved(groups.join(spark.table(index).hint("merge"), "digest").select("digest", "keep_id", "group_size"), "decided")
     return saved(rows.join(decided, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256")), "decisions")

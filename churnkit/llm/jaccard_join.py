@@ -180,9 +180,10 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WOR
     candidates = members.join(cells, "cell").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
     groups = connected_components(candidates).select(F.col("node").alias("key"), F.col("component").alias("group"))
 
-    sized = groups.join(classes.drop("cells"), "key")
+    sized = saved(groups.join(classes.drop("cells"), "key"), "sized")
     blocks = F.greatest(F.ceil(F.sum("size") / BLOCK_WORDS), F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES)).cast("int")
-    sized = sized.join(sized.groupBy("group").agg(blocks.alias("blocks")), "group")
+    # Saved apart, so that the join can split the rows of a large group.
+    sized = sized.join(small(saved(sized.groupBy("group").agg(blocks.alias("blocks")), "blocks")), "group")
     placed = saved(sized.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
                    .select("key", F.col("first_id").alias("id"), "group", "copies", "block", "blocks"), "groups")
     # One text of each class: equal texts have other ids, and equal rows are thinned out below.
@@ -194,7 +195,8 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WOR
     parts = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
     totals = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     named = (classes.join(parts.withColumnRenamed("node", "key"), "key", "left").join(totals, "key", "left")
-             .select("key", "first_id", "copies", F.coalesce("component", "key").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+             .select("key", "first_id", "copies", F.coalesce("component", "key").alias("component"),
+                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
     named = saved(named, "named")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
     named = named.join(lowest, "component").select("key", "class_id", (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
