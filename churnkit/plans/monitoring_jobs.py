@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import monitoring as mon
 from churnkit.plans import request_jobs
-from churnkit.session import checkpoint_root
+from churnkit.session import state_root
 from churnkit.sources.tables import table_path, write_table
 from churnkit.streaming import monitoring as smon
 from churnkit.streaming.source import source_key
@@ -21,7 +21,7 @@ from churnkit.streaming.source import source_key
 
 def monitoring_folder(spark: SparkSession, log_path: str) -> str:
     """The one checkpoint-and-facts folder of the monitoring stream over ``log_path``."""
-    return f"{checkpoint_root(spark)}/churnkit/monitoring/{source_key(spark, log_path)}"
+    return f"{state_root(spark)}/monitoring/{source_key(spark, log_path)}"
 
 
 def run_facts(spark: SparkSession, root: str, tables=smon.FACT_TABLES, folder: str | None = None) -> dict[str, DataFrame]:

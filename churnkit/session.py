@@ -58,6 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def state_root(spark: SparkSession) -> str:
+    """The folder of what outlives an application: stream checkpoints, seen requests and logs.
+
+    It lies directly below ``spark.checkpoint.dir``, so a later application resumes the same streams.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{path.rstrip('/') if path else checkpoint_root(spark)}/churnkit-streams"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/churnkit/{job}/{uuid.uuid4().hex}"

@@ -1,7 +1,7 @@
 """Scoring accepted /predict requests from the request stream into an inference log.
 
-The file sink with a checkpoint is exactly-once: after a stop the job resumes
-from the last committed batch, with no lost or repeated requests.  The model
+Each batch is written to a folder of its own, which a replay replaces: after a
+stop the job resumes with no lost or repeated requests.  The model
 registry is a small table (one row per version) joined to the stream.
 """
 
@@ -16,7 +16,7 @@ from churnkit.operators import explain
 from churnkit.operators.features import derived_columns
 from churnkit.operators.scoring import fixed_probability, predicted_class
 from churnkit.sources import requests as rq
-from churnkit.streaming.source import DEFAULT_DEDUP_DELAY, request_log_stream
+from churnkit.streaming.source import first_deliveries, remember, request_log_stream
 
 SCORED_COLUMNS = ["request_id", "ts", "senior_citizen", "total_charges", "ticket_rate",
                   "churn_probability", "churn_prediction"]
@@ -63,11 +63,17 @@ def explain_requests(scored: DataFrame, registry: DataFrame) -> DataFrame:
 
 def start_scoring(spark: SparkSession, log_path: str, sink: str, checkpoint: str,
                   registry: DataFrame | None = None, available_now: bool = True,
-                  dedup_delay: str = DEFAULT_DEDUP_DELAY, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append scored (and, with a registry, explained) requests to a Parquet inference log."""
-    scored = score_requests(accepted_requests(request_log_stream(spark, log_path, dedup_delay, max_files_per_trigger)))
-    out = explain_requests(scored, registry) if registry is not None else scored.select(*SCORED_COLUMNS)
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, batch_id, f"{sink}_seen").persist()
+        scored = score_requests(accepted_requests(new))
+        out = explain_requests(scored, registry) if registry is not None else scored.select(*SCORED_COLUMNS)
+        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        remember(new, batch_id, f"{sink}_seen")
+        new.unpersist()
+
+    writer = request_log_stream(spark, log_path, max_files_per_trigger).writeStream.foreachBatch(append) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
     return writer.start()

@@ -72,3 +72,15 @@ def test_inference_log_agrees_with_scoring_stream(spark, tables_dir):
     assert bad.count() == 0
     registry = {r["model_version"] for r in spark.read.parquet(f"{tables_dir}/model_registry.parquet").collect()}
     assert {r["model_version"] for r in log.select("model_version").distinct().collect()} <= registry
+
+
+def test_requests_count_in_any_order_of_files(spark, tables_dir):
+    """Files whose requests are hours older than those of earlier files lose none, and copies across files count once."""
+    log, folder = split_log(spark, tables_dir)
+    src, sink, ckpt = f"{folder}/src", f"{folder}/facts", f"{folder}/ck"
+    for i in (3, 1, 2, 1):
+        spark.read.parquet(f"{folder}/in/part={i}").write.mode("append").parquet(src)
+        smon.start_monitoring(spark, src, sink, ckpt, max_files_per_trigger=1).awaitTermination()
+    streamed = mon.request_counts(smon.read_facts(spark, sink, "traffic", log.schema))
+    batch = mon.request_counts(mon.traffic_facts(log.dropDuplicates(["request_id"])))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
