@@ -105,7 +105,7 @@ def drift_statistics(counts: DataFrame, groups: list[str]) -> DataFrame:
     t = run.join(totals, keys).join(mean, keys)
     nb, nc = F.col("n_b").cast("double"), F.col("n_c").cast("double")
     gap = F.col("cum_n_baseline") / nb - F.col("cum_n_current") / nc
-    expected = F.col("n_c") * F.col("n_baseline") / nb
+    expected = nc * F.col("n_baseline") / nb
     sb, sc = F.col("n_baseline") / nb, F.col("n_current") / nc
     m = (sb + sc) / 2
     js_term = F.when(sb > 0, sb * F.log(sb / m)).otherwise(0.0) + F.when(sc > 0, sc * F.log(sc / m)).otherwise(0.0)
@@ -121,7 +121,7 @@ def drift_statistics(counts: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _ks(s: DataFrame, keys: list[str], rules: DriftRules) -> DataFrame:
-    lam = F.col("ks_statistic") * F.sqrt(F.col("n_b") * F.col("n_c") / (F.col("n_b") + F.col("n_c")).cast("double"))
+    lam = F.col("ks_statistic") * F.sqrt(F.col("n_b").cast("double") * F.col("n_c") / (F.col("n_b") + F.col("n_c")))
     out = s.select(*keys, F.col("ks_statistic").alias("statistic"), stats.kolmogorov_sf_udf(lam).alias("p_value"))
     return out.withColumn("drifted", F.col("p_value") <= rules.ks_alpha)
 

@@ -56,7 +56,7 @@ def parse_bodies(df: DataFrame, body_col: str = "body", fields: list[str] = S.RA
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col(body_col)
     keep = list(df.columns)
-    parsed = df.withColumn("__v", F.when(F.ltrim(body).startswith("{"), F.try_parse_json(body)))
+    parsed = df.withColumn("__v", F.when(F.ltrim(body, F.lit(" \t\n\r")).startswith("{"), F.try_parse_json(body)))
     located = parsed.select(*keep, *[F.variant_get(F.col("__v"), f"$.{f}", "variant").alias(f"__fv_{f}")
                                      for f in fields])
     typed = located.select(*keep, *[x for f in fields for x in (

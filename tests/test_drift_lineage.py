@@ -90,3 +90,18 @@ def test_approximate_quartiles_stay_within_rank_error(spark, tables_dir):
         for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             v = row[col]
             assert (values < v).sum() / n <= q + 0.01 and (values <= v).sum() / n >= q - 0.01, (feature, col)
+
+
+def test_fingerprint_sees_one_microsecond(spark):
+    from churnkit.operators.lineage import dataset_fingerprint
+    prints = {dataset_fingerprint(spark.sql(f"SELECT timestamp_micros({t}) AS at")).first()["fingerprint"]
+              for t in (1_700_000_000_000_000, 1_700_000_000_000_001)}
+    assert len(prints) == 2
+
+
+def test_drift_statistics_hold_billions_of_rows(spark):
+    from churnkit.operators import drift
+    counts = spark.createDataFrame([("age", 1.0, 4_000_000_000, 3_000_000_000), ("age", 2.0, 4_000_000_000, 3_000_000_000)],
+                                   "feature string, value double, n_baseline long, n_current long")
+    assert drift.ks_test(counts, []).first()["statistic"] == 0.0
+    assert drift.chi_square_test(counts, []).first()["statistic"] == 0.0

@@ -12,9 +12,9 @@ from churnkit.operators.scoring import fixed_probability
 from churnkit.sources import requests as rq
 
 # Request bodies below are made up for the test, including deliberately cut-off and malformed JSON.
-GOOD = ('{"gender":0,"age":28,"partner":0,"dependents":0,"tenure_months":6,"monthly_charges":39.9,'
-        '"contract_type":0,"payment_method":2,"paperless_billing":1,"internet_service":2,"online_security":0,'
-        '"tech_support":0,"num_tickets":3}')
+GOOD = ('{"gender":0,"age":41,"partner":0,"dependents":0,"tenure_months":17,"monthly_charges":57.25,'
+        '"contract_type":1,"payment_method":3,"paperless_billing":1,"internet_service":1,"online_security":0,'
+        '"tech_support":0,"num_tickets":1}')
 
 
 def parse(spark, bodies):
@@ -26,22 +26,22 @@ def parse(spark, bodies):
 def test_request_rules(spark):
     bodies = [
         GOOD,
-        GOOD.replace('"age":28', '"age":"28"').replace('"partner":0', '"partner":"1"'),
+        GOOD.replace('"age":41', '"age":"41"').replace('"partner":0', '"partner":"1"'),
         GOOD.replace('"partner":0', '"partner":1.0'),
         GOOD.replace('"partner":0', '"partner":1.5'),
-        GOOD.replace('"age":28', '"age":"invalid"'),
+        GOOD.replace('"age":41', '"age":"invalid"'),
         '{"age": 30, "tenure_months": 5}',
         GOOD[:40],
-        GOOD.replace('"age":28', '"age":null'),
+        GOOD.replace('"age":41', '"age":null'),
         GOOD.replace('"gender":0', '"gender":true'),
         GOOD.replace('"gender":0', '"gender":0,"gender":1'),
-        GOOD.replace('"partner":0', '"partner":"1.0"').replace('"age":28', '"age":" 28.5 "'),
+        GOOD.replace('"partner":0', '"partner":"1.0"').replace('"age":41', '"age":" 41.5 "'),
         '[1, 2]',
-        GOOD.replace('"age":28', '"Age":28,"note":"free text é"'),
+        GOOD.replace('"age":41', '"Age":41,"note":"free text é"'),
     ]
     r = parse(spark, bodies)
-    assert r[0]["errors"] == [] and r[0]["age"] == 28.0 and r[0]["monthly_charges"] == 39.9
-    assert r[1]["errors"] == [] and r[1]["age"] == 28.0 and r[1]["partner"] == 1
+    assert r[0]["errors"] == [] and r[0]["age"] == 41.0 and r[0]["monthly_charges"] == 57.25
+    assert r[1]["errors"] == [] and r[1]["age"] == 41.0 and r[1]["partner"] == 1
     assert r[2]["errors"] == [] and r[2]["partner"] == 1
     assert r[3]["errors"] == ["partner:invalid"]
     assert r[4]["errors"] == ["age:invalid"]
@@ -50,13 +50,13 @@ def test_request_rules(spark):
     assert r[7]["errors"] == ["age:invalid"]
     assert r[8]["errors"] == ["gender:invalid"]
     assert r[9]["errors"] == [] and r[9]["gender"] == 1
-    assert r[10]["errors"] == ["partner:invalid"] and r[10]["age"] == 28.5
+    assert r[10]["errors"] == ["partner:invalid"] and r[10]["age"] == 41.5
     assert len(r[11]["errors"]) == 13
     assert r[12]["errors"] == ["age:missing"]
 
 
 def test_leave_one_out_matches_rescoring(spark):
-    row = {f: float(v) for f, v in zip(S.RAW_FEATURES, [0, 22, 0, 0, 1, 95.0, 0, 2, 1, 2, 0, 0, 5])}
+    row = {f: float(v) for f, v in zip(S.RAW_FEATURES, [1, 37, 1, 0, 9, 71.5, 1, 3, 0, 1, 1, 0, 2])}
     means = {f: 0.5 for f in S.RAW_FEATURES}
     means["age"], means["tenure_months"], means["monthly_charges"], means["num_tickets"] = 44.0, 32.0, 65.0, 2.4
     means.pop("tech_support")
@@ -94,3 +94,7 @@ def test_key_driver_labels(spark):
     assert [r["label"] for r in out][:3] == ["Monthly Charges", "Contract", "Tenure"]
     assert out[0]["bar_pct"] == 100.0 and out[2]["direction"] == "Retain"
     assert F is not None
+
+
+def test_body_may_start_with_line_breaks_and_tabs(spark):
+    assert [r["errors"] for r in parse(spark, ["\n" + GOOD, "\t\r\n " + GOOD])] == [[], []]

@@ -19,7 +19,7 @@ TYPES = ("subscriber_id bigint, extracted_at timestamp, gender bigint, age bigin
          "paperless_billing bigint, internet_service bigint, online_security bigint, tech_support bigint, "
          "num_tickets double, churn bigint")
 # A made-up subscriber row that passes every rule; the tests change one value at a time.
-VALID = [0, 30, 0, 0, 12, 49.9, 1, 1, 0, 1, 0, 0, 1.0, 0]
+VALID = [1, 52, 1, 0, 23, 64.35, 2, 3, 1, 2, 0, 1, 2.0, 0]
 TS = dt.datetime(2024, 1, 1)
 
 
@@ -112,5 +112,5 @@ def test_csv_export_is_read_by_header_name(spark, tmp_path):
     path.write_text(",".join(header) + "\n" + ",".join(row) + "\n" + ",".join(bad) + "\n")
     from churnkit.plans.training_table import load_dataset
     out = load_dataset(spark, str(path)).collect()
-    assert len(out) == 1 and out[0]["age"] == 30 and out[0]["monthly_charges"] == 49.9
+    assert len(out) == 1 and out[0]["age"] == 52 and out[0]["monthly_charges"] == 64.35
     assert out[0]["total_charges"] == 598.8 and out[0]["ticket_rate"] == 1.0
