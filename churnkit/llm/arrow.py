@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,8 +27,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def field(batch: pa.RecordBatch, path: str) -> pa.Array:
     """The column, or the field of a struct column, at a dotted path."""
-    column, _, inner = path.partition(".")
-    return batch.column(column).field(inner) if inner else batch.column(column)
+    name, *inner = path.split(".")
+    column = batch.column(name)
+    for name in inner:
+        column = column.field(name)
+    return column
 
 
 def slices(batches: Iterable[pa.RecordBatch], path: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.arrow import slices
+from churnkit.llm.arrow import field, slices
 from churnkit.llm.tokens import PartCache
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -113,16 +113,16 @@ def fit_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return profiles
 
 
-def _identify(profiles: dict[str, list[str]]):
+def _identify(profiles: dict[str, list[str]], text: str):
     langs = sorted(profiles)
     places = [{gram: i for i, gram in enumerate(profiles[lang])} for lang in langs]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = GramCounter()
         ranks, known = np.zeros((len(langs), 0), np.int64), 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, text):
             names, scores = [], []
-            for counts in counter.count(part.column("text").to_pylist()):
+            for counts in counter.count(field(part, text).to_pylist()):
                 if known < len(counter.grams):
                     new = counter.grams[known:]
                     ranks = np.append(ranks, np.array([[p.get(g, -1) for g in new] for p in places]).reshape(len(langs), -1), axis=1)
@@ -154,10 +154,13 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]], text_col
     Returns the columns ``keep`` (all by default) with ``lang_pred`` and ``score``, the share of the
     greatest possible distance that the text stays below: 1 for a text that ranks its n-grams as
     the profile does.  A text that is null or has no letter is ``und`` with score 0; languages at
-    equal distance go by name; input columns of the two names are replaced.
+    equal distance go by name; ``text_col`` may be a field of a struct; input columns of the two names are replaced.
     """
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
-    source = docs.select(F.struct(*kept).alias("row"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(F.struct(*kept).alias("row"))
+    path = f"row.{text_col}"
+    if text_col.partition(".")[0] not in kept:
+        source, path = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text")), "text"
     row_type = source.schema["row"].dataType.simpleString()
-    return (source.mapInArrow(_identify(profiles), f"row {row_type}, lang_pred string, score double")
+    return (source.mapInArrow(_identify(profiles, path), f"row {row_type}, lang_pred string, score double")
             .select("row.*", "lang_pred", "score"))

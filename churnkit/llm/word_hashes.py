@@ -15,7 +15,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-PIECE = 1 << 21
+PIECE = 1 << 18
 
 
 @lru_cache(maxsize=2)
