@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language_id.fit_profiles(docs)
     if not profiles:
         return docs
-    judged = language_id.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), profiles, keep=["doc"])
+    judged = language_id.identify_languages(docs.select(F.struct("*").alias("doc")), profiles, text_col="doc.text")
     return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 
 
