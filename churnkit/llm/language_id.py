@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import field, slices
-from churnkit.llm.tokens import PartCache
+from churnkit.llm.tokens import PartCache, release_encoders
 
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST = 3
@@ -78,6 +78,7 @@ class GramCounter:
 
 
 def _sum_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_encoders()
     counter, sums = GramCounter(), {}
     for part in slices(batches, "text"):
         for lang, counts in zip(part.column("lang").to_pylist(), counter.count(part.column("text").to_pylist())):
@@ -118,6 +119,7 @@ def _identify(profiles: dict[str, list[str]], text: str):
     places = [{gram: i for i, gram in enumerate(profiles[lang])} for lang in langs]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         counter = GramCounter()
         ranks, known = np.zeros((len(langs), 0), np.int64), 0
         for part in slices(batches, text):

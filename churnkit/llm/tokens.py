@@ -12,6 +12,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 # The published split pattern of byte-level BPE vocabularies.
@@ -173,3 +174,9 @@ def load_encoder(path: str) -> TextEncoder:
         return np.array(ids, np.uint32), np.diff(edges)
 
     return TextEncoder(spec, encode_words)
+
+
+def release_encoders() -> None:
+    """Give back the memory of encoders that earlier jobs left in this worker process."""
+    load_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
