@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,8 +36,22 @@ def field(batch: pa.RecordBatch, path: str) -> pa.Array:
     return column
 
 
+def release_memory() -> None:
+    """Give the memory that earlier tasks left in this worker process back to the system.
+
+    Caches that refer to their owner wait for the garbage collector, and the C library keeps
+    what was freed; together they can hold several hundred MB a process."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], path: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one slice hold about ``limit`` bytes; a longer text stands alone."""
+    """Cut batches so that the texts of one slice hold about ``limit`` bytes; a longer text stands alone.
+    Before the first one, the memory of earlier tasks is released."""
+    release_memory()
     for batch in batches:
         _, bounds = text_buffers(field(batch, path))
         start = 0

@@ -12,9 +12,10 @@ import re
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 
+from churnkit.llm.arrow import release_memory
+
 # The published split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CACHE_PARTS = 600_000
@@ -160,6 +161,7 @@ def load_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, one per worker process; the library's model encodes the words."""
     from tokenizers import Tokenizer
 
+    release_memory()
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     model, letters = Tokenizer.from_file(path).model, dict(enumerate(byte_letters()))
@@ -177,6 +179,5 @@ def load_encoder(path: str) -> TextEncoder:
 
 
 def release_encoders() -> None:
-    """Give back the memory of encoders that earlier jobs left in this worker process."""
+    """Forget the encoders that earlier jobs left in this worker process."""
     load_encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
