@@ -6,27 +6,35 @@ scaler's training means and population deviations as literals, a
 with log loss.  Saving and reloading it therefore scores identically.
 
 Cross-validation fits are independent Spark jobs; they are submitted from a
-small driver thread pool so the cluster runs several at once.  Only model
-parameters and aggregate scores reach the driver.
+small driver thread pool so the cluster runs several at once.  Candidates that
+differ only in their number of trees share one fit, since a longer boosted
+model starts with the trees of a shorter one.  Only model parameters and
+aggregate scores reach the driver.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import metrics
 from churnkit.operators.features import scaler_statistics
+from churnkit.session import materialize
+
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +58,17 @@ def grid_candidates(grid: dict) -> list[TreeParams]:
     return [TreeParams(**dict(zip(keys, values))) for values in itertools.product(*(grid[k] for k in keys))]
 
 
+def lay_out(rows: DataFrame, keep: tuple[str, ...] = (), label: str = S.LABEL) -> DataFrame:
+    """The columns a fit reads and ``keep``, in a repeatable order and in partitions sized to the data.
+
+    A boosted fit runs several jobs for every tree, and each job sends its tasks the lineage of
+    the rows; the result is therefore cut from it.
+    """
+    columns = [*keep, *S.TABLE_FEATURES, label]
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return materialize(rows.select(*columns).repartition(parts, *columns).sortWithinPartitions(*columns))
+
+
 def _scaler_stage(train: DataFrame) -> SQLTransformer:
     stats = scaler_statistics(train, S.SCALED_FEATURES).collect()[0]
     z = ", ".join(
@@ -78,6 +97,20 @@ def fit_classifier(train: DataFrame, params: TreeParams = TreeParams(), seed: in
     return pipeline.fit(data)
 
 
+def first_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """The model that a fit with only ``count`` trees and the same other settings gives."""
+    gbt = gbt_stage(model)
+    if count >= gbt.getNumTrees:
+        return model
+    gateway = SparkContext._active_spark_context._gateway
+    tree_class = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees = JavaWrapper._new_java_array([t._java_obj for t in gbt.trees[:count]], tree_class)
+    weights = JavaWrapper._new_java_array([float(w) for w in gbt.treeWeights[:count]], gateway.jvm.double)
+    shorter = GBTClassificationModel(
+        gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(gbt.uid, trees, weights))
+    return PipelineModel([*model.stages[:-1], gbt._copyValues(shorter)])
+
+
 def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:
     """``keep`` columns plus class-1 ``churn_probability`` and ``churn_prediction`` (p > threshold)."""
     scored = model.transform(df)
@@ -116,29 +149,39 @@ def grid_search(folded: DataFrame, candidates: list[TreeParams], folds: int = 5,
                 parallelism: int = 4, label: str = S.LABEL) -> list[dict]:
     """One record per (candidate, fold): F1 on the other folds (train) and on the fold (test), fit time.
 
-    ``folded`` holds the training rows with a ``fold`` column; it is cached for the search.
+    ``folded`` holds the training rows with a ``fold`` column.  Candidates that differ only in
+    ``n_estimators`` are scored from the longest one's fit; each gets the share of its time that
+    its number of trees has.
     """
-    folded = folded.persist()
+    rows = lay_out(folded, ("fold", "position"), label)
+    shared: dict[TreeParams, list[int]] = {}
+    for ci, params in enumerate(candidates):
+        shared.setdefault(replace(params, n_estimators=0), []).append(ci)
 
-    def task(ci: int, params: TreeParams, k: int):
+    def task(members: list[int], k: int):
         def run():
-            train = folded.filter(F.col("fold") != k)
-            test = folded.filter(F.col("fold") == k)
-            start = time.perf_counter()
-            model = fit_classifier(train, params, seed, label)
-            fit_s = time.perf_counter() - start
+            train, test = rows.filter(F.col("fold") != k), rows.filter(F.col("fold") == k)
+            longest = max((candidates[ci] for ci in members), key=lambda p: p.n_estimators)
             start = time.perf_counter()
-            test_f1 = f1_of(model, test, label)
-            score_s = time.perf_counter() - start
-            return {"candidate_id": ci, "fold": k, **asdict(params), "train_f1": f1_of(model, train, label),
-                    "test_f1": test_f1, "fit_seconds": fit_s, "score_seconds": score_s}
+            model = fit_classifier(train, longest, seed, label)
+            tree_seconds = (time.perf_counter() - start) / longest.n_estimators
+            trials = []
+            for ci in members:
+                params = candidates[ci]
+                part = first_trees(model, params.n_estimators)
+                start = time.perf_counter()
+                test_f1 = f1_of(part, test, label)
+                score_seconds = time.perf_counter() - start
+                trials.append({"candidate_id": ci, "fold": k, **asdict(params), "train_f1": f1_of(part, train, label),
+                               "test_f1": test_f1, "fit_seconds": tree_seconds * params.n_estimators,
+                               "score_seconds": score_seconds})
+            return trials
         return run
 
-    tasks = [task(ci, p, k) for ci, p in enumerate(candidates) for k in range(folds)]
-    try:
-        return _run_parallel(tasks, parallelism)
-    finally:
-        folded.unpersist()
+    # The deepest trees take longest and go first.
+    groups = sorted(shared.items(), key=lambda g: -g[0].max_depth)
+    found = _run_parallel([task(members, k) for _, members in groups for k in range(folds)], parallelism)
+    return sorted(itertools.chain(*found), key=lambda t: (t["candidate_id"], t["fold"]))
 
 
 def learning_curve_sizes(m: int, fractions=tuple(i / 10 for i in range(1, 11))) -> list[int]:
@@ -153,7 +196,7 @@ def learning_curve(ordered: DataFrame, params: TreeParams, folds: int = 5, seed:
     seed-determined position within the fold's training part for each
     (row, held-out fold) pair, as :func:`churnkit.plans.train_jobs` lays out.
     """
-    ordered = ordered.persist()
+    ordered = lay_out(ordered, ("k", "order"), label)
     parts = ordered.filter(F.col("k") < folds).groupBy("k").agg(F.count(F.lit(1)).alias("m")).collect()
     sizes_by_fold = {r["k"]: r["m"] for r in parts}
     sizes = learning_curve_sizes(min(sizes_by_fold.values()))
@@ -166,10 +209,7 @@ def learning_curve(ordered: DataFrame, params: TreeParams, folds: int = 5, seed:
             return {"train_size": s, "fold": k, "train_f1": f1_of(model, part, label), "val_f1": f1_of(model, held, label)}
         return run
 
-    try:
-        return _run_parallel([task(s, k) for s in sizes for k in range(folds)], parallelism)
-    finally:
-        ordered.unpersist()
+    return _run_parallel([task(s, k) for s in sizes for k in range(folds)], parallelism)
 
 
 def gbt_stage(model: PipelineModel):

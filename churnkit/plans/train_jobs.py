@@ -40,14 +40,14 @@ def fit_classifier(spark: SparkSession, root: str, n_estimators: int = 100, max_
     """Fit on the training split and save the model; one row describing the fit."""
     params = _params(n_estimators, max_depth, learning_rate, subsample, min_samples_leaf)
     train = _split(spark, root, seed).filter(F.col("split") == "train")
-    model = tr.fit_classifier(train, params, seed)
+    model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
     model.write().overwrite().save(model_dir or f"{run_folder(spark, 'models')}/model")
     return tr.fit_summary(model, train, params)
 
 
 def _fit_default(spark: SparkSession, root: str, params: tr.TreeParams, seed: int = SEED):
     rows = _split(spark, root, seed)
-    model = tr.fit_classifier(rows.filter(F.col("split") == "train"), params, seed)
+    model = tr.fit_classifier(tr.lay_out(rows.filter(F.col("split") == "train"), ("position",)), params, seed)
     return rows, model
 
 
@@ -165,7 +165,7 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
     params = _params(best["n_estimators"], best["max_depth"], best["learning_rate"], best["subsample"],
                      best["min_samples_leaf"])
     train = rows.filter(F.col("split") == "train")
-    model = tr.fit_classifier(train, params, seed)
+    model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
     quality = _holdout_quality(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
     data_hash = lineage.dataset_fingerprint(data).collect()[0]["fingerprint"]
     version = lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params))

@@ -51,3 +51,17 @@ def test_learning_curve_sizes_follow_the_smallest_training_part(spark, tables_di
                  key=lambda r: r["train_size"])
     assert [r["train_size"] for r in out] == sorted({int(f / 10 * m + 1e-9) for f in range(1, 11)})
     assert all(0 <= r["train_f1_mean"] <= 1 and 0 <= r["val_f1_mean"] <= 1 for r in out)
+
+
+def test_search_scores_shorter_models_from_the_longest_fit(spark, tables_dir):
+    train = split_rows(spark, tables_dir).filter(F.col("split") == "train").persist()
+    short, long = (tr.TreeParams(n, 2, 0.1, 0.8, 5) for n in (3, 6))
+    trials = tr.grid_search(train, [short, long], folds=2)
+    assert [(t["candidate_id"], t["fold"], t["n_estimators"]) for t in trials] == [(0, 0, 3), (0, 1, 3), (1, 0, 6), (1, 1, 6)]
+    assert all(0 <= t["train_f1"] <= 1 and 0 <= t["test_f1"] <= 1 and t["fit_seconds"] > 0 for t in trials)
+
+    rows = tr.lay_out(train, ("position",))
+    cut, alone = tr.first_trees(tr.fit_classifier(rows, long), 3), tr.fit_classifier(rows, short)
+    assert tr.gbt_stage(cut).getNumTrees == 3
+    assert tr.score(cut, rows, ["position"]).collect() == tr.score(alone, rows, ["position"]).collect()
+    train.unpersist()
