@@ -58,9 +58,20 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _put(values: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
+    """``values`` with ``new`` behind its first ``used`` entries; a full array grows by a quarter at least,
+    so that many small additions copy little."""
+    if used + len(new) > len(values):
+        values = np.append(values[:used], np.zeros(max(used // 4, len(new)), values.dtype))
+    values[used: used + len(new)] = new
+    return values
+
+
 class PartCache:
     """Ids of the parts met so far, in one flat array; forgotten when it would hold too many parts.
 
+    The arrays ``ids``, ``starts`` and ``lengths`` may be longer than what they hold.
+
     ``encode_parts`` takes a list of new texts and returns their ids, one after another, and
     how many each has.
     """
@@ -71,6 +82,7 @@ class PartCache:
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
+        self.held = 0
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def positions(self, keys: list[str], text_of=str) -> np.ndarray:
@@ -83,10 +95,12 @@ class PartCache:
         if new:
             new = list(new)
             ids, lengths = self.encode_parts([text_of(k) for k in new])
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-            self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.append(self.ids, ids)
+            parts = len(self.index)
+            self.index.update(zip(new, range(parts, parts + len(new))))
+            self.starts = _put(self.starts, parts, self.held + np.cumsum(lengths) - lengths)
+            self.lengths = _put(self.lengths, parts, lengths)
+            self.ids = _put(self.ids, self.held, ids)
+            self.held += len(ids)
         return np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
 
     def look_up(self, keys: list[str], text_of=str) -> tuple[np.ndarray, np.ndarray]:
