@@ -27,9 +27,8 @@ def stratified_train_quotas(class_counts: dict, holdout_share: float) -> dict:
     n_train = n - holdout_size(n, holdout_share)
     quotas, remainders = {}, []
     for c, n_c in class_counts.items():
-        exact = n_train * n_c / n if n else 0
-        quotas[c] = int(math.floor(exact))
-        remainders.append((exact - quotas[c], c))
+        quotas[c], remainder = divmod(n_train * n_c, n) if n else (0, 0)
+        remainders.append((remainder, c))
     short = n_train - sum(quotas.values())
     for _, c in sorted(remainders, key=lambda t: (-t[0], str(t[1])))[:max(short, 0)]:
         quotas[c] += 1

@@ -10,10 +10,10 @@ from churnkit.functions.numeric import is_missing
 from churnkit.operators import drift
 from churnkit.operators.features import engineer_features
 from churnkit.plans import request_jobs
-from churnkit.plans.training_table import TRAINING_ROWS_SQL, training_rows, write_table
-from churnkit.session import materialize
+from churnkit.plans.training_table import TRAINING_ROWS_SQL, training_rows
+from churnkit.session import materialize, run_folder
 from churnkit.sources import requests as rq
-from churnkit.sources.tables import read_table
+from churnkit.sources.tables import read_table, write_table, written
 
 FEATURES = S.TABLE_FEATURES
 DEFAULT_MONTH = "2024-06"
@@ -75,10 +75,9 @@ def drift_report(spark: SparkSession, root: str, batch_month: str = DEFAULT_MONT
                  out_dir: str | None = None) -> DataFrame:
     counts = month_counts(spark, root, batch_month)
     report = drift.drift_report(counts, [], len(FEATURES))
-    if out_dir:
-        write_table(report, f"{out_dir}/drift_report")
-        write_table(drift.distributions(counts, []), f"{out_dir}/drift_distributions")
-    return report
+    out_dir = out_dir or run_folder(spark, "drift")
+    write_table(drift.distributions(counts, []), f"{out_dir}/drift_distributions")
+    return written(report, f"{out_dir}/drift_report")
 
 
 def monthly_drift_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -87,9 +86,7 @@ def monthly_drift_report(spark: SparkSession, root: str, out_dir: str | None = N
     months = read_table(spark, root, "scoring_batches").select("batch_month").distinct()
     counts = materialize(drift.value_counts(training_rows(spark, root), current, FEATURES, ["batch_month"], months))
     report = drift.drift_report(counts, ["batch_month"], len(FEATURES))
-    if out_dir:
-        write_table(report, f"{out_dir}/monthly_drift_report")
-    return report
+    return written(report, f"{out_dir or run_folder(spark, 'drift')}/monthly_drift_report")
 
 
 def accepted_request_features(spark: SparkSession, root: str, ts_from=None, ts_to=None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import curves, metrics
-from churnkit.session import materialize
-from churnkit.sources.tables import read_table, write_table
+from churnkit.session import materialize, run_folder
+from churnkit.sources.tables import read_table, write_table, written
 
 GROUPS = ["model_version", "split"]
 
@@ -79,9 +79,7 @@ def evaluation_report(spark: SparkSession, root: str, out_dir: str | None = None
     report = q.select("model_version", "n", F.col("f1").alias("test_f1"), F.col("accuracy").alias("test_accuracy"),
                       F.col("precision").alias("test_precision"), F.col("recall").alias("test_recall"),
                       F.col("roc_auc").alias("test_roc_auc"))
-    if out_dir:
-        write_table(report, f"{out_dir}/evaluation_report")
-    return report
+    return written(report, f"{out_dir or run_folder(spark, 'evaluation')}/evaluation_report")
 
 
 def risk_tier(probability) -> F.Column:
@@ -116,7 +114,8 @@ class GateRefused(RuntimeError):
 def promote_version(spark: SparkSession, root: str, min_f1: float = S.MIN_F1,
                     out_dir: str | None = None, raise_on_refusal: bool = False) -> DataFrame:
     """Gate every registered version on validation F1; mark the newest as candidate and the newest
-    passing one as current.  With ``out_dir`` append the candidate's decision to ``promotions``."""
+    passing one as current.  The candidate's decision is appended to ``<out_dir>/promotions``."""
+    out_dir = out_dir or run_folder(spark, "promotion")
     registry = read_table(spark, root, "model_registry").select("model_version", "registered_at")
     val = holdout_scores(spark, root).filter(F.col("split") == "validation")
     counts = metrics.confusion_counts(val, ["model_version"])
@@ -131,15 +130,13 @@ def promote_version(spark: SparkSession, root: str, min_f1: float = S.MIN_F1,
         "model_version", "registered_at", "val_f1", "passed",
         (F.row_number().over(newest) == 1).alias("is_candidate"),
         (F.col("passed") & (F.row_number().over(newest_passed) == 1)).alias("is_current"))
-    if out_dir or raise_on_refusal:
-        candidate = out.filter("is_candidate").collect()
-        if out_dir and candidate:
-            decision = out.filter("is_candidate").select(
-                "model_version", "val_f1", "passed", F.lit(min_f1).alias("min_f1"),
-                F.current_timestamp().alias("decided_at"))
-            write_table(decision, f"{out_dir}/promotions", mode="append")
-        if raise_on_refusal and candidate and not candidate[0]["passed"]:
-            raise GateRefused(f"version {candidate[0]['model_version']} has F1 {candidate[0]['val_f1']} < {min_f1}")
+    out = written(out, f"{run_folder(spark, 'promotion')}/gated")
+    decision = out.filter("is_candidate").select(
+        "model_version", "val_f1", "passed", F.lit(min_f1).alias("min_f1"), F.current_timestamp().alias("decided_at"))
+    write_table(decision, f"{out_dir}/promotions", mode="append")
+    candidate = decision.first()
+    if raise_on_refusal and candidate and not candidate["passed"]:
+        raise GateRefused(f"version {candidate['model_version']} has F1 {candidate['val_f1']} < {min_f1}")
     return out
 
 

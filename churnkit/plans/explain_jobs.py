@@ -10,7 +10,8 @@ from churnkit.functions.numeric import is_missing
 from churnkit.operators import explain
 from churnkit.operators.scoring import fixed_probability, predicted_class
 from churnkit.plans.registry import means_of, version_row
-from churnkit.sources.tables import read_table, write_table
+from churnkit.session import run_folder
+from churnkit.sources.tables import read_table, written
 
 KEYS = ["batch_month", "subscriber_id"]
 
@@ -54,26 +55,31 @@ def top_contributions(spark: SparkSession, root: str, batch_month: str | None =
         F.coalesce(F.col("contributions")[0]["feature"], F.lit("N/A")).alias("top_feature"))
 
 
-def predict_explained_batch(spark: SparkSession, root: str, batch_month: str | None = None,
-                            version: str | None = None, out_dir: str | None = None) -> DataFrame:
+def explained_batches(spark: SparkSession, root: str, batch_month: str | None = None,
+                      version: str | None = None) -> DataFrame:
+    """Class, probability, baseline churn rate and top contributions of every complete scoring row."""
     row = version_row(spark, root, version)
     means = means_of(row)
     baseline = row["churn_rate"]
     if baseline is None or baseline != baseline:
         baseline = S.DEFAULT_BASELINE_CHURN_RATE
     scored = _scored(eligible_batches(spark, root, batch_month), means)
-    out = scored.select(
+    return scored.select(
         *KEYS, predicted_class(F.col("churn_probability")).alias("churn_prediction"), "churn_probability",
         F.lit(float(baseline)).alias("churn_rate_baseline"),
         explain.top_contributions(F.col("__all")).alias("feature_contributions"))
-    if out_dir:
-        write_table(out, f"{out_dir}/scored_batches", partition_by=["batch_month"])
-    return out
+
+
+def predict_explained_batch(spark: SparkSession, root: str, batch_month: str | None = None,
+                            version: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score and explain the monthly populations and write them to ``<out_dir>/scored_batches`` by month."""
+    return written(explained_batches(spark, root, batch_month, version),
+                   f"{out_dir or run_folder(spark, 'scored')}/scored_batches", partition_by=["batch_month"])
 
 
 def key_drivers(spark: SparkSession, root: str, batch_month: str | None = None,
                 version: str | None = None) -> DataFrame:
-    return explain.key_drivers(predict_explained_batch(spark, root, batch_month, version), KEYS)
+    return explain.key_drivers(explained_batches(spark, root, batch_month, version), KEYS)
 
 
 def top_driver_counts(spark: SparkSession, root: str, batch_month: str | None = None,

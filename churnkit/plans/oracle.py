@@ -4,7 +4,8 @@ Each statement reads the project's tables as views under their own names and
 states what the job of the same name returns.
 """
 
-from churnkit.plans import drift_jobs, evaluation, explain_jobs, monitoring_jobs, request_jobs, search_log, training_table
+from churnkit.plans import (drift_jobs, evaluation, explain_jobs, model_health, monitoring_jobs, request_jobs, search_log,
+                            service_health, training_table)
 
 REFERENCE_SQL = {
     "load_training_table": training_table.TRAINING_ROWS_SQL,
@@ -31,6 +32,10 @@ REFERENCE_SQL = {
     "cv_results_summary": search_log.CV_RESULTS_SQL,
     "best_candidate": search_log.BEST_CANDIDATE_SQL,
     "search_run_summary": search_log.SEARCH_RUN_SUMMARY_SQL,
+    "churn_probability_calibration": model_health.CALIBRATION_SQL,
+    "segment_performance": model_health.SEGMENT_PERFORMANCE_SQL,
+    "request_latency_by_version": service_health.REQUEST_LATENCY_SQL,
+    "model_outages": service_health.MODEL_OUTAGES_SQL,
     "served_version_summary": request_jobs.SERVED_VERSION_SUMMARY_SQL,
     "parse_predict_requests": request_jobs.PARSE_PREDICT_REQUESTS_SQL,
     "validate_predict_requests": request_jobs.VALIDATE_PREDICT_REQUESTS_SQL,

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.operators import search
-from churnkit.sources.tables import read_table, write_table
+from churnkit.session import run_folder
+from churnkit.sources.tables import read_table, written
 
 
 def cv_results_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean, spread and rank of every candidate, written to ``<out_dir>/cv_results``."""
     results = search.cv_results(read_table(spark, root, "search_trials"))
-    if out_dir:
-        write_table(results, f"{out_dir}/cv_results")
-    return results
+    return written(results, f"{out_dir or run_folder(spark, 'search')}/cv_results")
 
 
 def search_run_summary(spark: SparkSession, root: str) -> DataFrame:
-    return search.search_run_summary(cv_results_summary(spark, root))
+    return search.search_run_summary(search.cv_results(read_table(spark, root, "search_trials")))
 
 
 def best_candidate(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
+from dataclasses import asdict
 
 import numpy as np
-from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,16 +17,17 @@ from churnkit.operators import training as tr
 from churnkit.operators.features import assemble_features
 from churnkit.operators.ranking import exact_positions
 from churnkit.plans.evaluation import risk_tier
-from churnkit.plans.training_table import FOLDS, KEYS, SEED, split_rows, training_rows
-from churnkit.session import run_folder
-from churnkit.sources.tables import write_table
+from churnkit.plans.training_table import (FOLDS, KEYS, SEED, class_balance, split_rows, training_rows,
+                                            validate_snapshots)
+from churnkit.session import materialize, run_folder
+from churnkit.sources.tables import write_table, written
 
 MODEL_KIND = "gbm"
 GRIDS = {"fast": tr.FAST_GRID, "full": tr.FULL_GRID}
 
 
 def _split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    return split_rows(spark, root, seed).persist()
+    return materialize(split_rows(spark, root, seed))
 
 
 def _params(n_estimators=100, max_depth=3, learning_rate=0.1, subsample=1.0, min_samples_leaf=1) -> tr.TreeParams:
@@ -41,7 +41,7 @@ def fit_classifier(spark: SparkSession, root: str, n_estimators: int = 100, max_
     params = _params(n_estimators, max_depth, learning_rate, subsample, min_samples_leaf)
     train = _split(spark, root, seed).filter(F.col("split") == "train")
     model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
-    model.write().overwrite().save(model_dir or f"{run_folder(spark, 'models')}/model")
+    model.write().save(model_dir or f"{run_folder(spark, 'models')}/model")
     return tr.fit_summary(model, train, params)
 
 
@@ -74,15 +74,12 @@ def _importance_df(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     _, model = _fit_default(spark, root, tr.TreeParams(), seed)
-    out = _importance_df(spark, model)
-    if out_dir:
-        write_table(out, f"{out_dir}/feature_importance")
-    return out
+    return written(_importance_df(spark, model), f"{out_dir or run_folder(spark, 'reports')}/feature_importance")
 
 
 def _shap_for(spark: SparkSession, rows: DataFrame, model: PipelineModel) -> DataFrame:
     folder = run_folder(spark, "models")
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     gbt = tr.gbt_stage(model)
     stage_dirs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/model/stages")
     fs = stage_dirs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -116,9 +113,7 @@ def _search(spark: SparkSession, rows: DataFrame, grid: str, seed: int, parallel
 def grid_search_cv(spark: SparkSession, root: str, grid: str = "fast", seed: int = SEED, parallelism: int = 8,
                    out_dir: str | None = None) -> DataFrame:
     trials = _search(spark, _split(spark, root, seed), grid, seed, parallelism)
-    if out_dir:
-        write_table(trials, f"{out_dir}/search_trials")
-    return trials
+    return written(trials, f"{out_dir or run_folder(spark, 'search')}/search_trials")
 
 
 def learning_curve(spark: SparkSession, root: str, n_estimators: int = 100, max_depth: int = 3,
@@ -137,9 +132,7 @@ def learning_curve(spark: SparkSession, root: str, n_estimators: int = 100, max_
     out = df.groupBy("train_size").agg(
         F.avg("train_f1").alias("train_f1_mean"), F.stddev_pop("train_f1").alias("train_f1_std"),
         F.avg("val_f1").alias("val_f1_mean"), F.stddev_pop("val_f1").alias("val_f1_std"))
-    if out_dir:
-        write_table(out, f"{out_dir}/learning_curve")
-    return out
+    return written(out, f"{out_dir or run_folder(spark, 'reports')}/learning_curve")
 
 
 def _holdout_quality(scored: DataFrame) -> dict:
@@ -153,8 +146,9 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
                       out_dir: str | None = None) -> DataFrame:
     """Split, search, refit, evaluate, fingerprint and save a model version with its records."""
     out_dir = out_dir or run_folder(spark, "training")
-    data = training_rows(spark, root).persist()
-    rows = split_rows(spark, root, seed).persist()
+    validate_snapshots(spark, root, out_dir)
+    data = materialize(training_rows(spark, root))
+    rows = _split(spark, root, seed)
     trials = _search(spark, rows, grid, seed, parallelism)
     summary = profile.describe_features(data, S.TABLE_FEATURES)
     results = trials.groupBy("candidate_id").agg(
@@ -166,11 +160,12 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
                      best["min_samples_leaf"])
     train = rows.filter(F.col("split") == "train")
     model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
-    quality = _holdout_quality(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
+    scored = materialize(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
+    quality = _holdout_quality(scored)
     data_hash = lineage.dataset_fingerprint(data).collect()[0]["fingerprint"]
     version = lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params))
     churn_rate = data.agg(F.avg(F.col(S.LABEL).cast("double"))).collect()[0][0]
-    model.write().overwrite().save(f"{out_dir}/models/{version}")
+    model.write().save(f"{out_dir}/models/{version}")
     record = {"model_version": version, "data_hash": data_hash, **asdict(params), "cv_f1": float(best["mean_test_f1"]),
               **{f"val_{k}": (None if v is None else float(v)) for k, v in quality.items()},
               "churn_rate": None if churn_rate is None else float(np.rint(churn_rate * 1e4) / 1e4)}
@@ -178,19 +173,27 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
         "model_version string, data_hash string, n_estimators bigint, max_depth bigint, learning_rate double, "
         "subsample double, min_samples_leaf bigint, cv_f1 double, val_f1 double, val_accuracy double, "
         "val_precision double, val_recall double, val_roc_auc double, churn_rate double"))
-    means = {r["feature"]: r["mean"] for r in profile.feature_means(data, S.RAW_FEATURES).collect()}
-    version_row = spark.createDataFrame([(version, data_hash, MODEL_KIND, seed, json.dumps(asdict(params)),
-                                          S.MODEL_FEATURES, S.RAW_FEATURES, json.dumps(means))],
-                                        "model_version string, data_hash string, model_type string, random_state bigint, "
-                                        "best_params string, feature_cols array<string>, raw_feature_cols array<string>, "
-                                        "feature_means string").withColumn("registered_at", F.current_timestamp())
+    means = [(r["feature"], r["mean"]) for r in profile.feature_means(data, S.RAW_FEATURES).collect()]
+    # The registry's own columns, so that a trained version can serve as the baseline of explanations.
+    version_row = spark.createDataFrame(
+        [(version, MODEL_KIND, data_hash, seed, tuple(asdict(params).values()), S.MODEL_FEATURES, means,
+          record["churn_rate"])],
+        "model_version string, model_type string, data_hash string, random_state bigint, best_params struct<"
+        "n_estimators bigint, max_depth bigint, learning_rate double, subsample double, min_samples_leaf bigint>, "
+        "feature_cols array<string>, feature_means array<struct<feature string, mean double>>, churn_rate double"
+    ).withColumn("registered_at", F.current_timestamp())
     write_table(version_row, f"{out_dir}/versions", mode="append")
     write_table(out, f"{out_dir}/run_metrics", mode="append")
     write_table(trials, f"{out_dir}/search_trials")
-    write_table(summary, f"{out_dir}/reports/describe_features")
-    write_table(_importance_df(spark, model), f"{out_dir}/reports/feature_importance")
-    rows.unpersist()
-    data.unpersist()
+    confusion, points = metrics.confusion_counts(scored, []), materialize(curves.score_points(scored, []))
+    reports = {"describe_features": summary, "class_balance": class_balance(spark, root),
+               "correlation_matrix": profile.correlation_matrix(data, S.TABLE_FEATURES),
+               "feature_importance": _importance_df(spark, model),
+               "confusion_matrix": metrics.confusion_matrix(confusion, []),
+               "classification_report": metrics.classification_report(confusion, []),
+               "roc_curve": curves.roc_curve(points, []), "pr_curve": curves.pr_curve(points, [])}
+    for name, report in reports.items():
+        write_table(report, f"{out_dir}/reports/{name}")
     return out
 
 
@@ -234,11 +237,10 @@ def evaluate_saved_model(spark: SparkSession, root: str, model_dir: str | None =
     report = spark.createDataFrame([(version, q["f1"], q["accuracy"], q["precision"], q["recall"], q["roc_auc"])],
                                    "model_version string, test_f1 double, test_accuracy double, test_precision double, "
                                    "test_recall double, test_roc_auc double")
-    if out_dir:
-        write_table(report, f"{out_dir}/evaluation_report")
-        cls = metrics.classification_report(metrics.confusion_counts(scored, []), [])
-        write_table(cls, f"{out_dir}/classification_report")
-    return report
+    out_dir = out_dir or run_folder(spark, "evaluation")
+    cls = metrics.classification_report(metrics.confusion_counts(scored, []), [])
+    write_table(cls, f"{out_dir}/classification_report")
+    return written(report, f"{out_dir}/evaluation_report")
 
 
 __all__ = ["fit_classifier", "score_table", "risk_tier_slice", "feature_importance", "shap_values",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators import features as feat
 from churnkit.operators import lineage, profile, splits, validation
-from churnkit.sources.tables import read_csv_strings, read_table, write_table
+from churnkit.session import run_folder
+from churnkit.sources.tables import read_csv_strings, read_table, written
 
 KEYS = ["subscriber_id", "extracted_at"]
 SEED = 42
@@ -28,13 +29,13 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_training_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the export, derive features; with ``out_dir`` write the table and the quarantine."""
+    """Validate the export, derive features, write the training table and the quarantined rows.
+
+    Results go to ``out_dir``, by default a new folder below the session's checkpoint folder."""
+    out_dir = out_dir or run_folder(spark, "training-table")
     rows = training_rows(spark, root).select(*KEYS, *S.RAW_FEATURES, S.LABEL, *S.DERIVED_FEATURES)
-    if out_dir:
-        write_table(validate_snapshots(spark, root), f"{out_dir}/quarantine")
-        write_table(rows, f"{out_dir}/training_table")
-        return spark.read.parquet(f"{out_dir}/training_table")
-    return rows
+    validate_snapshots(spark, root, out_dir)
+    return written(rows, f"{out_dir}/training_table")
 
 
 def load_dataset(spark: SparkSession, csv_path: str,
@@ -48,11 +49,9 @@ def load_dataset(spark: SparkSession, csv_path: str,
 
 
 def validate_snapshots(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rows breaking at least one rule, with the rules; with ``out_dir`` also write them."""
+    """Quarantine the rows that break at least one rule, with the rules, in ``<out_dir>/quarantine``."""
     failed = checked_snapshots(spark, root).filter(F.size("failures") > 0).select(*KEYS, "failures")
-    if out_dir:
-        write_table(failed, f"{out_dir}/quarantine")
-    return failed
+    return written(failed, f"{out_dir or run_folder(spark, 'training-table')}/quarantine")
 
 
 def snapshot_rule_violations(spark: SparkSession, root: str) -> DataFrame:

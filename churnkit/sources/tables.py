@@ -23,9 +23,9 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error",
                 partition_by: list[str] | None = None) -> None:
-    """Write a result table as Parquet, CSV (with header) or JSON lines."""
+    """Write a result table as Parquet, CSV (with header) or JSON lines; a table that exists is never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,3 +35,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer.json(path)
     else:
         writer.parquet(path)
+
+
+def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result table as Parquet and return it as read from there, so that it is computed once."""
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import training as tr
+from churnkit.operators.features import engineer_features
 from churnkit.plans import train_jobs
+from churnkit.plans.registry import means_of
 from churnkit.plans.training_table import KEYS, split_rows
 
 
@@ -65,3 +67,34 @@ def test_search_scores_shorter_models_from_the_longest_fit(spark, tables_dir):
     assert tr.gbt_stage(cut).getNumTrees == 3
     assert tr.score(cut, rows, ["position"]).collect() == tr.score(alone, rows, ["position"]).collect()
     train.unpersist()
+
+
+def test_training_run_leaves_a_usable_version(spark, tables_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(train_jobs.GRIDS, "tiny", {"n_estimators": [8], "max_depth": [3], "learning_rate": [0.3],
+                                                   "subsample": [1.0], "min_samples_leaf": [5]})
+    out = str(tmp_path / "run")
+    run = train_jobs.train_churn_model(spark, tables_dir, grid="tiny", out_dir=out).first()
+    version = spark.read.parquet(f"{out}/versions").first()
+    assert version["model_version"] == run["model_version"] and version["churn_rate"] == run["churn_rate"]
+    assert version["best_params"]["n_estimators"] == 8
+    assert set(means_of(version)) == set(S.RAW_FEATURES)
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    cells = spark.read.parquet(f"{out}/reports/confusion_matrix").collect()
+    holdout = split_rows(spark, tables_dir).filter(F.col("split") == "holdout").count()
+    assert sum(r["rows"] for r in cells) == holdout
+    for name in ("class_balance", "correlation_matrix", "classification_report", "roc_curve", "pr_curve"):
+        assert spark.read.parquet(f"{out}/reports/{name}").count() > 0
+
+    model_dir = f"{out}/models/{run['model_version']}"
+    report = train_jobs.evaluate_saved_model(spark, tables_dir, model_dir=model_dir).first()
+    assert abs(report["test_f1"] - run["val_f1"]) < 1e-12
+
+    # Two customers made up for the test: one with every sign of leaving, one with none.
+    base = dict.fromkeys(S.RAW_FEATURES, 0)
+    leaver = base | {"age": 71, "tenure_months": 2, "monthly_charges": 108.5, "num_tickets": 5.0, "internet_service": 2,
+                     "payment_method": 2, "paperless_billing": 1}
+    stayer = base | {"age": 38, "tenure_months": 66, "monthly_charges": 24.0, "num_tickets": 0.0, "contract_type": 2,
+                     "partner": 1, "dependents": 1, "internet_service": 1, "online_security": 1, "tech_support": 1}
+    rows = engineer_features(spark.createDataFrame([leaver | {"who": "leaver"}, stayer | {"who": "stayer"}]))
+    scores = {r["who"]: r["churn_probability"] for r in tr.score(PipelineModel.load(model_dir), rows, ["who"]).collect()}
+    assert scores["leaver"] > 0.5 > scores["stayer"]
