@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import slices
-from churnkit.llm.tokens import TextEncoder, keys_of, load_encoder, part_of
+from churnkit.llm.tokens import TextEncoder, keys_of, load_encoder
 
 LEAF_PARTS = 32
 TREE = "struct<chars:array<int>,tokens:array<int>>"
@@ -89,7 +89,7 @@ def apply_edit(text: str, chars: list[int], tokens: list[int], edit: tuple[int,
 
 
 def _count(encoder: TextEncoder, text: str) -> int:
-    return int(encoder.count_parts(keys_of([text])[0]).sum())
+    return int(encoder.count_parts(keys_of([text])[0])[0].sum())
 
 
 def _trees(tokenizer: str, leaf_parts: int):
@@ -97,8 +97,7 @@ def _trees(tokenizer: str, leaf_parts: int):
         encoder = load_encoder(tokenizer)
         for part in slices(batches, "text"):
             keys, edges = keys_of(part.column("text").to_pylist())
-            tokens = np.append(0, np.cumsum(encoder.count_parts(keys)))
-            chars = np.append(0, np.cumsum(np.fromiter((len(part_of(k)) for k in keys), np.int64, len(keys))))
+            tokens, chars = (np.append(0, np.cumsum(sizes)) for sizes in encoder.count_parts(keys))
             trees = []
             for low, high in zip(edges[:-1], edges[1:]):
                 cuts = np.append(np.arange(low, high, leaf_parts), high)

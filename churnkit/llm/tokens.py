@@ -70,7 +70,8 @@ def _put(values: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
 class PartCache:
     """Ids of the parts met so far, in one flat array; forgotten when it would hold too many parts.
 
-    The arrays ``ids``, ``starts`` and ``lengths`` may be longer than what they hold.
+    The arrays ``ids``, ``starts``, ``lengths`` and ``chars`` (characters of each part) may be longer than
+    what they hold.
 
     ``encode_parts`` takes a list of new texts and returns their ids, one after another, and
     how many each has.
@@ -83,7 +84,8 @@ class PartCache:
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.held = 0
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.lengths, self.chars = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def positions(self, keys: list[str], text_of=str) -> np.ndarray:
         """Where each key's entry is in ``starts`` and ``lengths``; ``text_of`` gives a new key's text."""
@@ -94,11 +96,13 @@ class PartCache:
             new = wanted
         if new:
             new = list(new)
-            ids, lengths = self.encode_parts([text_of(k) for k in new])
+            texts = [text_of(k) for k in new]
+            ids, lengths = self.encode_parts(texts)
             parts = len(self.index)
             self.index.update(zip(new, range(parts, parts + len(new))))
             self.starts = _put(self.starts, parts, self.held + np.cumsum(lengths) - lengths)
             self.lengths = _put(self.lengths, parts, lengths)
+            self.chars = _put(self.chars, parts, np.fromiter(map(len, texts), np.int64, len(texts)))
             self.ids = _put(self.ids, self.held, ids)
             self.held += len(ids)
         return np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
@@ -164,10 +168,10 @@ class TextEncoder:
         ids, bounds = self.parts.look_up(keys, part_of)
         return ids, bounds[edges]
 
-    def count_parts(self, keys: list[str]) -> np.ndarray:
-        """How many tokens each part has, given the keys of :func:`keys_of`."""
+    def count_parts(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens and how many characters each part has, given the keys of :func:`keys_of`."""
         at = self.parts.positions(keys, part_of)
-        return self.parts.lengths[at]
+        return self.parts.lengths[at], self.parts.chars[at]
 
 
 @lru_cache(maxsize=2)
