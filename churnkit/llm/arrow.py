@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +37,7 @@ def field(batch: pa.RecordBatch, path: str) -> pa.Array:
 
 
 def release_memory() -> None:
-    """Give the memory that earlier tasks left in this worker process back to the system.
+    """Give the memory that earlier tasks and slices left in this worker process back to the system.
 
     Caches that refer to their owner wait for the garbage collector, and the C library keeps
     what was freed; together they can hold several hundred MB a process."""
@@ -50,14 +50,14 @@ def release_memory() -> None:
 
 def slices(batches: Iterable[pa.RecordBatch], path: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one slice hold about ``limit`` bytes; a longer text stands alone.
-    Before the first one, the memory of earlier tasks is released."""
-    release_memory()
+    Before each one, the memory that earlier work left is released."""
     for batch in batches:
         _, bounds = text_buffers(field(batch, path))
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
+            release_memory()
             yield batch.slice(start, end - start)
             start = end
 
