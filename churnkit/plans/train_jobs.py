@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
 import numpy as np
 
@@ -116,12 +116,30 @@ def grid_search_cv(spark: SparkSession, root: str, grid: str = "fast", seed: int
     return written(trials, f"{out_dir or run_folder(spark, 'search')}/search_trials")
 
 
-def learning_curve(spark: SparkSession, root: str, n_estimators: int = 100, max_depth: int = 3,
-                   learning_rate: float = 0.1, subsample: float = 1.0, min_samples_leaf: int = 1,
-                   seed: int = SEED, parallelism: int = 8, out_dir: str | None = None) -> DataFrame:
-    """Mean and deviation of train and validation F1 at ten training sizes over the five folds."""
-    params = _params(n_estimators, max_depth, learning_rate, subsample, min_samples_leaf)
-    train = _split(spark, root, seed).filter(F.col("split") == "train").drop("position", "split")
+def _best_candidate(trials: DataFrame) -> tuple[tr.TreeParams, float]:
+    """The candidate with the highest mean F1 on the held-out folds, the first one on ties, and that mean."""
+    names = [f.name for f in fields(tr.TreeParams)]
+    results = trials.groupBy("candidate_id").agg(*[F.first(p).alias(p) for p in names], F.avg("test_f1").alias("mean_test_f1"))
+    best = results.orderBy(F.col("mean_test_f1").desc(), "candidate_id").first()
+    return _params(**{p: best[p] for p in names}), float(best["mean_test_f1"])
+
+
+def learning_curve(spark: SparkSession, root: str, n_estimators: int | None = None, max_depth: int | None = None,
+                   learning_rate: float | None = None, subsample: float | None = None,
+                   min_samples_leaf: int | None = None, seed: int = SEED, parallelism: int = 8,
+                   out_dir: str | None = None, grid: str = "fast") -> DataFrame:
+    """Mean and deviation of train and validation F1 at ten training sizes over the five folds.
+
+    The curve is that of the best candidate of a cross-validated search over ``grid``, the model that
+    :func:`train_churn_model` trains.  If any model parameter is given, there is no search, and the
+    others have the defaults of :func:`fit_classifier`.
+    """
+    rows = _split(spark, root, seed)
+    given = {"n_estimators": n_estimators, "max_depth": max_depth, "learning_rate": learning_rate,
+             "subsample": subsample, "min_samples_leaf": min_samples_leaf}
+    given = {name: value for name, value in given.items() if value is not None}
+    params = _params(**given) if given else _best_candidate(_search(spark, rows, grid, seed, parallelism))[0]
+    train = rows.filter(F.col("split") == "train").drop("position", "split")
     ks = spark.range(FOLDS).select(F.col("id").alias("k"))
     parts = train.crossJoin(F.broadcast(ks)).filter(F.col("fold") != F.col("k"))
     ordered = exact_positions(parts, ["k"], seed + 1, n_strata=FOLDS).withColumnRenamed("position", "order")
@@ -151,13 +169,7 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
     rows = _split(spark, root, seed)
     trials = _search(spark, rows, grid, seed, parallelism)
     summary = profile.describe_features(data, S.TABLE_FEATURES)
-    results = trials.groupBy("candidate_id").agg(
-        *[F.first(p).alias(p) for p in ("n_estimators", "max_depth", "learning_rate", "subsample", "min_samples_leaf")],
-        F.avg("test_f1").alias("mean_test_f1"), F.stddev_pop("test_f1").alias("std_test_f1"),
-        F.avg("fit_seconds").alias("mean_fit_seconds"))
-    best = results.orderBy(F.col("mean_test_f1").desc(), "candidate_id").limit(1).collect()[0]
-    params = _params(best["n_estimators"], best["max_depth"], best["learning_rate"], best["subsample"],
-                     best["min_samples_leaf"])
+    params, cv_f1 = _best_candidate(trials)
     train = rows.filter(F.col("split") == "train")
     model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
     scored = materialize(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
@@ -166,7 +178,7 @@ def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed:
     version = lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params))
     churn_rate = data.agg(F.avg(F.col(S.LABEL).cast("double"))).collect()[0][0]
     model.write().save(f"{out_dir}/models/{version}")
-    record = {"model_version": version, "data_hash": data_hash, **asdict(params), "cv_f1": float(best["mean_test_f1"]),
+    record = {"model_version": version, "data_hash": data_hash, **asdict(params), "cv_f1": cv_f1,
               **{f"val_{k}": (None if v is None else float(v)) for k, v in quality.items()},
               "churn_rate": None if churn_rate is None else float(np.rint(churn_rate * 1e4) / 1e4)}
     out = spark.createDataFrame([record], (
