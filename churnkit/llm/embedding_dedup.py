@@ -119,7 +119,7 @@ def _visits(batches):
 def _compare(threshold: float, value_type: str):
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
-        block = table.column("block").to_numpy()
+        block, pair = table.column("block").to_numpy(), table.column("pair")[0].as_py()
         cell = table.column("cell")[0].as_py()
         number, code = cell >> 32, cell & 0xFFFFFFFF
         packed = table.column("vector").to_pylist()
@@ -134,7 +134,7 @@ def _compare(threshold: float, value_type: str):
                 one, other = np.nonzero(units[low: low + 500] @ units.T >= threshold)
                 one, other = rows[one + low], rows[other]
                 meet = (one < other) & (home[one] | home[other]) & (ids[one] != ids[other])
-                if block.min() != block.max():
+                if pair["low"] != pair["high"]:  # also if one of the two blocks is empty
                     meet &= block[one] != block[other]
                 one, other = one[meet], other[meet]
                 a, b = cells[one], cells[other]

@@ -129,7 +129,8 @@ def _compare(size: int, threshold: float, tolerance: float):
         hashes, bounds = shingles(*text_buffers(table.column("text")), size)
         sketch = minima(hashes, bounds, STEP * STEPS, seed=23)
         one, other = np.triu_indices(len(keys), 1)
-        if block.min() != block.max():
+        pair = table.column("pair")[0].as_py()
+        if pair["low"] != pair["high"]:  # also if one of the two blocks is empty
             across = block[one] != block[other]
             one, other = one[across], other[across]
         matches = np.zeros(len(one), np.int32)

@@ -84,6 +84,19 @@ def test_similar_documents(docs, rows):
     assert all(found[i]["class_id"] == found[j]["class_id"] <= i for i in links for j in links[i])
 
 
+def test_links_count_once_if_a_block_is_empty(spark, monkeypatch):
+    """Each group has two members and two blocks or more, so that some blocks stay empty."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_WORDS", 250)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 1)
+    texts = [" ".join(f"w{k}x{i}" for i in range(200)) + end for k in range(12) for end in ("", " end")]
+    found = jaccard_join.jaccard_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {i: (i - i % 2, 1) for i in range(24)}
+    base = np.random.default_rng(8).normal(size=(12, 64))
+    vectors = np.stack([base, base * 1.5 + 0.001], axis=1).reshape(24, 64)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(rows).collect()} == dict.fromkeys(range(24), 1)
+
+
 def test_packing_and_token_files(spark, docs, rows, tokenizer):
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     pieces = packing.pack_documents(docs, tokenizer_file(), length=128).toPandas()
