@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.arrow import slices, text_buffers
@@ -34,6 +34,11 @@ BLOCK_WORDS, BLOCK_CLASSES = 400_000, 500
 COLUMNS = 2048
 
 
+def text_key(text: Column) -> Column:
+    """The MD5 digest of a text; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text.cast("string"), F.lit(""))))
+
+
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text in ascending order, and the n + 1 offsets of each text's.
 
@@ -157,19 +162,11 @@ def _compare(size: int, threshold: float, tolerance: float):
     return run
 
 
-def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS, tolerance: float = TOLERANCE,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Link documents whose sets of ``words``-word n-grams have a Jaccard coefficient of ``threshold`` or more.
-
-    Returns one row per document: the id, ``class_id`` (the smallest id reachable by links, itself
-    included) and ``n_links`` (documents linked directly, copies included).  Words are separated
-    by space and characters 9 to 13.  A text of fewer words than an n-gram has one n-gram, all its
-    words; a null or empty text links with nothing; equal rows link with each other; other columns
-    are left out; an empty table gives no rows.  Above a similarity of 0.8, about one pair in 500,000
-    may be missed by the bands, and one in a million by the pruning.
-    """
+def _classified(docs: DataFrame, threshold: float, words: int, tolerance: float, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: ``id``, ``key`` (the digest of its text), ``class_id``, ``n_links``, and ``kept``:
+    whether it has the smallest id of its class and, if other texts there share that id, the smallest digest."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
+    keyed = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), text.alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
     sketches = saved(keyed.mapInArrow(_sketch(words), f"id {id_type}, key binary, size long, cells array<long>"), "sketches")
     classes = saved(sketches.where("size > 0").groupBy("key").agg(
@@ -199,11 +196,28 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WOR
              .select("key", "first_id", "copies", F.coalesce("component", "key").alias("component"),
                      F.coalesce("n_links", F.lit(0)).alias("n_links")))
     named = saved(named, "named")
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = named.join(lowest, "component").select("key", "class_id", (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
+    first = F.min_by("key", F.struct(F.col("first_id").isNull(), "first_id", "key"))
+    lowest = named.groupBy("component").agg(F.min("first_id").alias("class_id"), first.alias("first_key"))
+    named = named.join(lowest, "component").select("key", "class_id", "first_key", (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
+    kept = F.col("first_key").isNull() | (F.col("id").eqNullSafe(F.col("class_id")) & (F.col("key") == F.col("first_key")))
     return (sketches.select("id", "key").join(named, "key", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+            .select("id", "key", F.coalesce("class_id", "id").alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), kept.alias("kept")))
+
+
+def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS, tolerance: float = TOLERANCE,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Link documents whose sets of ``words``-word n-grams have a Jaccard coefficient of ``threshold`` or more.
+
+    Returns one row per document: the id, ``class_id`` (the smallest id reachable by links, itself
+    included) and ``n_links`` (documents linked directly, copies included).  Words are separated
+    by space and characters 9 to 13.  A text of fewer words than an n-gram has one n-gram, all its
+    words; a null or empty text links with nothing; equal rows link with each other; other columns
+    are left out; an empty table gives no rows.  Above a similarity of 0.8, about one pair in 500,000
+    may be missed by the bands, and one in a million by the pruning.
+    """
+    found = _classified(docs, threshold, words, tolerance, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), "class_id", "n_links")
 
 
 def _distinct(compare):
@@ -216,7 +230,12 @@ def _distinct(compare):
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document of each class of :func:`jaccard_join`, the one with the smallest id, with all its columns."""
-    joined = jaccard_join(docs, id_col=id_col, text_col=text_col)
-    dropped = saved(joined.where(F.col("class_id") != F.col(id_col)).select(F.col(id_col)).distinct(), "dropped")
-    return docs.join(small(dropped), id_col, "left_anti").select(*docs.columns)
+    """Keep one document of each class of :func:`jaccard_join`, the one with the smallest id, with all its columns.
+
+    Rows that share both id and text are taken for one document, and all of them stay or go; different
+    texts that share an id are judged apart.  A document without an id stays only if none of its class has one.
+    """
+    found = _classified(docs, THRESHOLD, WORDS, TOLERANCE, id_col, text_col)
+    dropped = saved(found.where(~F.col("kept")).select(F.col("id").alias("__id"), F.col("key").alias("__key")).distinct(), "dropped")
+    same = docs[id_col].eqNullSafe(F.col("__id")) & (text_key(docs[text_col]) == F.col("__key"))
+    return docs.join(small(dropped), same, "left_anti")

@@ -97,6 +97,18 @@ def test_links_count_once_if_a_block_is_empty(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(rows).collect()} == dict.fromkeys(range(24), 1)
 
 
+def test_near_copies_go_by_id_and_text(spark):
+    long = lambda name, end="": " ".join(f"{name}{i}" for i in range(100)) + end
+    rows = [(1, long("a")), (2, long("a", " x")), (2, long("b")), (None, long("a", " y")), (None, long("c")),
+            (None, long("d")), (None, long("d", " x")), (3, long("e")), (3, long("e", " x")), (4, long("f")), (4, long("f")),
+            (5, None), (None, ""), (6, "")]
+    left = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [tuple(r) for r in left]
+    assert all(left.count(r) == rows.count(r) for r in [rows[0], rows[2], rows[4], *rows[9:]])
+    # Of two texts with the same id, or with none, one stays.
+    assert sum(r in left for r in rows[5:7]) == sum(r in left for r in rows[7:9]) == 1 and len(left) == 10
+
+
 def test_packing_and_token_files(spark, docs, rows, tokenizer):
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     pieces = packing.pack_documents(docs, tokenizer_file(), length=128).toPandas()
