@@ -25,8 +25,10 @@ from churnkit.llm.shared import block_pairs, connected_components, local_roots,
 from churnkit.llm.word_hashes import mix
 
 THRESHOLD = 0.9
-# At a cosine of 0.9 two vectors meet in one table with probability 0.61, in none of 8 with 5e-4.
-TABLES, VISITS, CELL = 8, 2, 0.24
+# Cells are so many times as wide as the usual distance of two projected vectors at the threshold.
+# Such vectors meet in one table with probability 0.61, in none of 8 with 5e-4.
+TABLES, VISITS, CELL_GAPS = 8, 2, 1.518
+LEAST_GAP = 1e-4
 BLOCK_VECTORS = 1500
 SLICE_VECTORS = 2000
 
@@ -56,15 +58,27 @@ def nearest_lattice_point(points: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], whole, half)
 
 
-def cells_of(units: np.ndarray) -> np.ndarray:
+def cell_size(width: int, threshold: float) -> float:
+    """The cells' size for unit vectors of ``width`` values that are to meet at a cosine of ``threshold``.
+
+    Eight directions of ``width`` hold that share of the squared distance, and all of it if there are no more.
+    """
+    gap = np.sqrt(max(0.0, 2 - 2 * threshold) * min(1.0, 8 / width))
+    return CELL_GAPS * max(gap, LEAST_GAP)
+
+
+def cells_of(units: np.ndarray, threshold: float) -> np.ndarray:
     """For each unit vector and table, the numbers of its home cell and of those it visits."""
     width = units.shape[1]
+    size = cell_size(width, threshold)
     steps = lattice_steps()
     out = np.empty((len(units), TABLES, 1 + VISITS), np.int64)
     weights = np.random.default_rng(5).integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
     for table in range(TABLES):
-        axes = np.linalg.qr(np.random.default_rng([17, table]).normal(size=(max(width, 8), 8)))[0][:width]
-        points = units @ axes / CELL
+        rng = np.random.default_rng([17, table])
+        axes = np.linalg.qr(rng.normal(size=(max(width, 8), 8)))[0][:width]
+        # Shifted, so that no threshold puts many vectors on the same borders in every table.
+        points = units @ axes / size + rng.uniform(0, 2, 8)
         home = nearest_lattice_point(points)
         closest = np.argpartition(-((points - home) @ steps.T), VISITS, axis=1)[:, :VISITS]
         for i, cell in enumerate([home, *(home + steps[closest[:, v]] for v in range(VISITS))]):
@@ -98,22 +112,26 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
-def _cell_numbers(batches):
-    for batch in batches:
-        for _, vectors in _vectors(batch):
-            yield pa.record_batch([pa.array(cells_of(unit(vectors)).reshape(-1))], names=["cell"])
+def _cell_numbers(threshold: float):
+    def run(batches):
+        for batch in batches:
+            for _, vectors in _vectors(batch):
+                yield pa.record_batch([pa.array(cells_of(unit(vectors), threshold).reshape(-1))], names=["cell"])
+    return run
 
 
-def _visits(batches):
-    for batch in batches:
-        for ids, vectors in _vectors(batch):
-            cells = cells_of(unit(vectors))
-            count = TABLES * (1 + VISITS)
-            row = np.repeat(np.arange(len(ids)), count)
-            packed = pa.array([v.tobytes() for v in vectors], pa.binary())
-            listed = pa.array([c.astype(np.uint32).tobytes() for c in cells], pa.binary())
-            yield pa.record_batch([pa.array(cells.reshape(-1)), ids.take(pa.array(row)), packed.take(pa.array(row)),
-                                   listed.take(pa.array(row))], names=["cell", "id", "vector", "cells"])
+def _visits(threshold: float):
+    def run(batches):
+        for batch in batches:
+            for ids, vectors in _vectors(batch):
+                cells = cells_of(unit(vectors), threshold)
+                count = TABLES * (1 + VISITS)
+                row = np.repeat(np.arange(len(ids)), count)
+                packed = pa.array([v.tobytes() for v in vectors], pa.binary())
+                listed = pa.array([c.astype(np.uint32).tobytes() for c in cells], pa.binary())
+                yield pa.record_batch([pa.array(cells.reshape(-1)), ids.take(pa.array(row)), packed.take(pa.array(row)),
+                                       listed.take(pa.array(row))], names=["cell", "id", "vector", "cells"])
+    return run
 
 
 def _compare(threshold: float, value_type: str):
@@ -160,7 +178,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_
     that vector alone.  Vectors that are null, empty, zero or hold null or non-finite values link
     with nothing, nor do vectors of different length; rows that share an id share their counts and
     do not link with each other; other columns are left out; an empty table gives no rows.
-    No pair below the threshold is linked; at a cosine of 0.9, about one in 2,000 is missed.
+    No pair below the threshold is linked; of those at the threshold, about one in 1,000 is missed, and
+    up to one in 300 if they have only two values.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     value_type = {"float": "f4"}.get(source.schema["vector"].dataType.elementType.simpleString(), "f8")
@@ -168,10 +187,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_
         source = source.withColumn("vector", F.col("vector").cast("array<double>"))
     known = source.where("id is not null")
 
-    numbers = known.mapInArrow(_cell_numbers, "cell long")
+    numbers = known.mapInArrow(_cell_numbers(threshold), "cell long")
     crowded = saved(numbers.groupBy("cell").count().where(F.col("count") > BLOCK_VECTORS)
                     .select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks")), "crowded")
-    visits = known.mapInArrow(_visits, "cell long, id long, vector binary, cells binary")
+    visits = known.mapInArrow(_visits(threshold), "cell long, id long, vector binary, cells binary")
     placed = visits.join(small(crowded), "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     work = placed.select("cell", "id", "vector", "cells", "block", F.explode(block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))

@@ -168,6 +168,20 @@ def test_near_duplicate_vectors(spark):
     assert all(found[i] == 0 for i, _ in odd)
 
 
+def test_near_vectors_of_other_lengths_and_thresholds(spark):
+    """Pairs just above the threshold, against brute force."""
+    rng = np.random.default_rng(6)
+    for width, threshold in ((16, 0.9), (256, 0.9), (64, 0.8)):
+        one, other = (embedding_dedup.unit(rng.normal(size=(300, width))) for _ in range(2))
+        other = embedding_dedup.unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+        cosine = threshold + 0.001
+        vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * other])
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = embedding_dedup.near_duplicate_vectors(table, threshold).agg({"n_links": "sum"}).first()[0]
+        expected = (vectors @ vectors.T >= threshold).sum() - len(vectors)
+        assert 0.99 * expected <= found <= expected
+
+
 def test_shards_move_only_into_the_new_one(docs, rows):
     found = sharding.assign_shards(docs, 5).toPandas()
     assert len(found) == len(rows) and set(found.grown_shard[found.shard != found.grown_shard]) <= {5}
