@@ -13,7 +13,7 @@ returns counts and local components, never pairs.  A large group costs many smal
 
 from __future__ import annotations
 
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from churnkit.llm.word_hashes import hash_windows, hash_words, mix
 
 WORDS = 5
 THRESHOLD = 0.8
-# A pair at the threshold agrees on a band with probability 0.41, on none of 24 with 2e-6.
-BANDS, BAND_ROWS = 24, 4
+# The share of pairs at the threshold that may agree on no band: 24 bands of 4 minima at 0.8.
+MISSED = 1 / 300_000
+BAND_ROWS, MOST_BANDS = 4, 200
 STEP, STEPS = 16, 4
 TOLERANCE = 1e-6
 BLOCK_WORDS, BLOCK_CLASSES = 400_000, 500
@@ -74,6 +75,21 @@ def minima(hashes: np.ndarray, bounds: np.ndarray, functions: int, seed: int) ->
     return out
 
 
+def bands_for(threshold: float) -> tuple[int, int]:
+    """How many bands of how many minima find all but ``MISSED`` of the pairs at ``threshold``.
+
+    Long bands have fewer chance candidates; they are shortened where more than ``MOST_BANDS`` would be needed.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    for rows in range(BAND_ROWS, 0, -1):
+        agree = threshold ** rows
+        bands = ceil(log(MISSED) / log1p(-agree)) if agree < 1 else 1
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
 def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     """The fewest matches among ``compared`` minima at which a pair may still reach ``threshold``.
 
@@ -88,19 +104,19 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def _sketch(size: int):
+def _sketch(size: int, bands: int, band_rows: int):
     def run(batches):
         for part in slices(batches, "text"):
             hashes, bounds = shingles(*text_buffers(part.column("text")), size)
             filled = np.diff(bounds) > 0
-            cells = np.zeros((part.num_rows, BANDS), np.uint64)
+            cells = np.zeros((part.num_rows, bands), np.uint64)
             if filled.any():
-                rows = minima(hashes, bounds, BANDS * BAND_ROWS, seed=11).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-                cell = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-                for i in range(BAND_ROWS):
+                rows = minima(hashes, bounds, bands * band_rows, seed=11).reshape(-1, bands, band_rows).astype(np.uint64)
+                cell = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
+                for i in range(band_rows):
                     cell = mix(cell * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
                 cells[filled] = cell
-            offsets = np.append(0, np.cumsum(filled)) * BANDS
+            offsets = np.append(0, np.cumsum(filled)) * bands
             cells = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(cells[filled].reshape(-1).view(np.int64)))
             yield pa.record_batch([part.column("id"), part.column("key"), pa.array(np.diff(bounds)), cells],
                                   names=["id", "key", "size", "cells"])
@@ -168,7 +184,7 @@ def _classified(docs: DataFrame, threshold: float, words: int, tolerance: float,
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), text.alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
-    sketches = saved(keyed.mapInArrow(_sketch(words), f"id {id_type}, key binary, size long, cells array<long>"), "sketches")
+    sketches = saved(keyed.mapInArrow(_sketch(words, *bands_for(threshold)), f"id {id_type}, key binary, size long, cells array<long>"), "sketches")
     classes = saved(sketches.where("size > 0").groupBy("key").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
         F.first("cells").alias("cells")), "classes")
@@ -213,8 +229,9 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = WOR
     included) and ``n_links`` (documents linked directly, copies included).  Words are separated
     by space and characters 9 to 13.  A text of fewer words than an n-gram has one n-gram, all its
     words; a null or empty text links with nothing; equal rows link with each other; other columns
-    are left out; an empty table gives no rows.  Above a similarity of 0.8, about one pair in 500,000
-    may be missed by the bands, and one in a million by the pruning.
+    are left out; an empty table gives no rows.  Of the pairs at the threshold, about one in 300,000
+    may be missed by the bands, and one in a million by the pruning; of more similar ones, fewer.
+    The lower the threshold, the more bands and comparisons it takes; it must be above 0.
     """
     found = _classified(docs, threshold, words, tolerance, id_col, text_col)
     return found.select(F.col("id").alias(id_col), "class_id", "n_links")

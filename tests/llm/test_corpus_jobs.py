@@ -97,6 +97,15 @@ def test_links_count_once_if_a_block_is_empty(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(rows).collect()} == dict.fromkeys(range(24), 1)
 
 
+def test_similar_documents_at_a_low_threshold(spark):
+    """Pairs that share 96 of 184 five-word runs."""
+    assert jaccard_join.bands_for(0.8) == (24, 4)
+    text = lambda k, end: " ".join([f"s{k}x{i}" for i in range(100)] + [f"{end}{k}x{i}" for i in range(44)])
+    rows = [(2 * k + j, text(k, "ab"[j])) for k in range(80) for j in (0, 1)]
+    found = jaccard_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.5).collect()
+    assert {r["doc_id"]: r["n_links"] for r in found} == dict.fromkeys(range(160), 1)
+
+
 def test_near_copies_go_by_id_and_text(spark):
     long = lambda name, end="": " ".join(f"{name}{i}" for i in range(100)) + end
     rows = [(1, long("a")), (2, long("a", " x")), (2, long("b")), (None, long("a", " y")), (None, long("c")),
