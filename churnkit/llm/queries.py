@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import (bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, packing, repeats, sharding,
-                          token_files)
+from churnkit.llm import (bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, packing, quality_rules, repeats,
+                          sharding, token_files)
 from churnkit.session import run_folder
 
 
@@ -71,3 +71,12 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     return bpe.round_trip_digests(documents(spark, tables_dir), tokenizer_file())
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document and whether it stays: a document of few words, or one that is
+    more than three tenths repetition, fails at once; the others are held against the table of rules."""
+    judged = quality_rules.judge_quality(documents(spark, tables_dir).select("doc_id", "text"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "failed")
