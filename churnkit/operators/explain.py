@@ -9,6 +9,8 @@ read from one registry row and inlined as literals.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,29 @@ def contributions_array(raw: dict[str, Column], means: dict, scorer: Scorer,
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
+def explain_with_model(df: DataFrame, model: PipelineModel, means: dict[str, float],
+                       features: list[str] = S.RAW_FEATURES) -> DataFrame:
+    """``df`` with a fitted model's ``churn_probability`` and the ``feature_contributions`` behind it.
+
+    The model scores each row once as it is and once per raw feature with a mean, with the feature set to
+    its mean and the derived features computed again.  All of it stays in the row's own task: nothing is exploded
+    or shuffled.  The columns the model adds do not reach the result.
+    """
+    whole, raw = F.struct(*df.columns), raw_as_double(features)
+    rows = df.select(whole.alias("__row"), F.struct(*[c.alias(f) for f, c in raw.items()]).alias("__raw_features"))
+    probability = vector_to_array(F.col("__probability"))[1]
+    replaced = [None, *[f for f in features if means.get(f) is not None]]
+    for feature in replaced:
+        values = {f: F.lit(float(means[f])) if f == feature else F.col("__raw_features")[f] for f in features}
+        variant = rows.select("*", *[c.alias(f) for f, c in feature_columns(values).items()])
+        rows = model.transform(variant).select(*rows.columns, probability.alias(f"__p_{feature or 'whole'}"))
+    entries = [F.struct(F.lit(f).alias("feature"), F.col("__raw_features")[f].alias("value"),
+                        (F.col("__p_whole") - F.col(f"__p_{f}")).alias("contribution")) for f in replaced[1:]]
+    contributions = F.array(*entries) if entries else F.array().cast(CONTRIB_TYPE)
+    return rows.select("__row.*", F.col("__p_whole").alias("churn_probability"),
+                       top_contributions(contributions, features=features).alias("feature_contributions"))
+
+
 def top_contributions(contribs: Column, min_abs: float = S.CONTRIBUTION_MIN_ABS,
                       digits: int = S.CONTRIBUTION_DIGITS, top_k: int = S.CONTRIBUTION_TOP_K,
                       features: list[str] = S.RAW_FEATURES) -> Column:

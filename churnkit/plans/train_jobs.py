@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, fields
 
 import numpy as np
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
@@ -16,13 +17,14 @@ from churnkit.operators import shap as shap_op
 from churnkit.operators import training as tr
 from churnkit.operators.features import assemble_features
 from churnkit.operators.ranking import exact_positions
+from churnkit.plans import model_store
 from churnkit.plans.evaluation import risk_tier
 from churnkit.plans.training_table import (FOLDS, KEYS, SEED, class_balance, split_rows, training_rows,
                                             validate_snapshots)
 from churnkit.session import materialize, run_folder
 from churnkit.sources.tables import write_table, written
 
-MODEL_KIND = "gbm"
+MODEL_KIND, MODEL_TYPE = "gbm", "GradientBoostingClassifier"
 GRIDS = {"fast": tr.FAST_GRID, "full": tr.FULL_GRID}
 
 
@@ -160,93 +162,97 @@ def _holdout_quality(scored: DataFrame) -> dict:
             "recall": cls["recall"], "roc_auc": auc}
 
 
+def _version_record(rows: DataFrame, data_hash: str, params: tr.TreeParams, seed: int, quality: dict,
+                    cv_f1: float | None = None) -> dict:
+    """What the versions table holds about a model fitted on the training part of ``rows``."""
+    means = profile.feature_means(rows.filter(F.col("split") == "train"), S.RAW_FEATURES).collect()
+    churn_rate = rows.agg(F.avg(F.col(S.LABEL).cast("double"))).first()[0]
+    return {"model_version": lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params)),
+            "model_type": MODEL_TYPE, "data_hash": data_hash, "random_state": seed, "best_params": asdict(params),
+            "feature_cols": S.TABLE_FEATURES, "feature_means": [(r["feature"], r["mean"]) for r in means],
+            "churn_rate": None if churn_rate is None else float(np.rint(churn_rate * 1e4) / 1e4), "cv_f1": cv_f1,
+            **{f"val_{k}": None if v is None else float(v) for k, v in quality.items()}}
+
+
+def _data_hash(spark: SparkSession, root: str) -> str:
+    return lineage.dataset_fingerprint(training_rows(spark, root)).first()["fingerprint"]
+
+
+def trained_version(spark: SparkSession, root: str, params: tr.TreeParams = tr.TreeParams(), seed: int = SEED,
+                    store: str | None = None) -> Row:
+    """The saved version with these settings for the current export, fitted and saved if there is none yet."""
+    store, data_hash = store or model_store.default_store(spark), _data_hash(spark, root)
+    version = lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params))
+    known = model_store.find_version(model_store.versions(spark, store).where(F.col("model_version") == version))
+    if known:
+        return known
+    rows, model = _fit_default(spark, root, params, seed)
+    scored = materialize(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
+    return model_store.add_version(spark, store, model, _version_record(rows, data_hash, params, seed, _holdout_quality(scored)))
+
+
 def train_churn_model(spark: SparkSession, root: str, grid: str = "fast", seed: int = SEED, parallelism: int = 8,
                       out_dir: str | None = None) -> DataFrame:
-    """Split, search, refit, evaluate, fingerprint and save a model version with its records."""
-    out_dir = out_dir or run_folder(spark, "training")
-    validate_snapshots(spark, root, out_dir)
+    """Split, search, refit, evaluate, fingerprint and save a model version with its records.
+
+    ``out_dir`` is a folder of model versions that any number of runs add to, by default the one that all
+    applications share.  Versions and run metrics are appended to its tables; a run's quarantined rows, trials and
+    reports have a folder of their own below ``runs``.
+    """
+    store = out_dir or model_store.default_store(spark)
+    run = f"{store}/runs/{uuid.uuid4().hex}"
+    validate_snapshots(spark, root, run)
     data = materialize(training_rows(spark, root))
     rows = _split(spark, root, seed)
     trials = _search(spark, rows, grid, seed, parallelism)
-    summary = profile.describe_features(data, S.TABLE_FEATURES)
     params, cv_f1 = _best_candidate(trials)
-    train = rows.filter(F.col("split") == "train")
-    model = tr.fit_classifier(tr.lay_out(train, ("position",)), params, seed)
+    model = tr.fit_classifier(tr.lay_out(rows.filter(F.col("split") == "train"), ("position",)), params, seed)
     scored = materialize(tr.score(model, rows.filter(F.col("split") == "holdout"), [S.LABEL]))
-    quality = _holdout_quality(scored)
-    data_hash = lineage.dataset_fingerprint(data).collect()[0]["fingerprint"]
-    version = lineage.model_version_id(data_hash, seed, MODEL_KIND, asdict(params))
-    churn_rate = data.agg(F.avg(F.col(S.LABEL).cast("double"))).collect()[0][0]
-    model.write().save(f"{out_dir}/models/{version}")
-    record = {"model_version": version, "data_hash": data_hash, **asdict(params), "cv_f1": cv_f1,
-              **{f"val_{k}": (None if v is None else float(v)) for k, v in quality.items()},
-              "churn_rate": None if churn_rate is None else float(np.rint(churn_rate * 1e4) / 1e4)}
-    out = spark.createDataFrame([record], (
-        "model_version string, data_hash string, n_estimators bigint, max_depth bigint, learning_rate double, "
-        "subsample double, min_samples_leaf bigint, cv_f1 double, val_f1 double, val_accuracy double, "
-        "val_precision double, val_recall double, val_roc_auc double, churn_rate double"))
-    means = [(r["feature"], r["mean"]) for r in profile.feature_means(data, S.RAW_FEATURES).collect()]
-    # The registry's own columns, so that a trained version can serve as the baseline of explanations.
-    version_row = spark.createDataFrame(
-        [(version, MODEL_KIND, data_hash, seed, tuple(asdict(params).values()), S.MODEL_FEATURES, means,
-          record["churn_rate"])],
-        "model_version string, model_type string, data_hash string, random_state bigint, best_params struct<"
-        "n_estimators bigint, max_depth bigint, learning_rate double, subsample double, min_samples_leaf bigint>, "
-        "feature_cols array<string>, feature_means array<struct<feature string, mean double>>, churn_rate double"
-    ).withColumn("registered_at", F.current_timestamp())
-    write_table(version_row, f"{out_dir}/versions", mode="append")
-    write_table(out, f"{out_dir}/run_metrics", mode="append")
-    write_table(trials, f"{out_dir}/search_trials")
+    record = _version_record(rows, _data_hash(spark, root), params, seed, _holdout_quality(scored), cv_f1)
+    version = model_store.add_version(spark, store, model, record)
+    out = spark.createDataFrame([version], model_store.VERSION_COLUMNS + ", registered_at timestamp").select(
+        "model_version", "data_hash", "best_params.*", "cv_f1", "val_f1", "val_accuracy", "val_precision", "val_recall",
+        "val_roc_auc", "churn_rate")
+    write_table(out, f"{store}/run_metrics", mode="append")
+    write_table(trials, f"{run}/search_trials")
     confusion, points = metrics.confusion_counts(scored, []), materialize(curves.score_points(scored, []))
-    reports = {"describe_features": summary, "class_balance": class_balance(spark, root),
+    reports = {"describe_features": profile.describe_features(data, S.TABLE_FEATURES), "class_balance": class_balance(spark, root),
                "correlation_matrix": profile.correlation_matrix(data, S.TABLE_FEATURES),
                "feature_importance": _importance_df(spark, model),
                "confusion_matrix": metrics.confusion_matrix(confusion, []),
                "classification_report": metrics.classification_report(confusion, []),
                "roc_curve": curves.roc_curve(points, []), "pr_curve": curves.pr_curve(points, [])}
     for name, report in reports.items():
-        write_table(report, f"{out_dir}/reports/{name}")
+        write_table(report, f"{run}/reports/{name}")
     return out
 
 
-def _saved_version_for(spark: SparkSession, root: str, seed: int):
-    """The newest version saved by :func:`train_churn_model` under the checkpoint root for this data and seed."""
-    from churnkit.session import checkpoint_root
-    base = f"{checkpoint_root(spark)}/churnkit/training"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None, None
-    folders = [st.getPath().toString() for st in fs.listStatus(path)
-               if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/versions"))]
-    if not folders:
-        return None, None
-    data_hash = lineage.dataset_fingerprint(training_rows(spark, root)).collect()[0]["fingerprint"]
-    versions = spark.read.parquet(*[f"{f}/versions" for f in folders]).withColumn("__path", F.col("_metadata.file_path"))
-    rows = versions.filter((F.col("data_hash") == data_hash) & (F.col("random_state") == seed)) \
-        .orderBy(F.col("registered_at").desc()).limit(1).collect()
-    if not rows:
-        return None, None
-    folder = rows[0]["__path"].split("/versions/")[0]
-    return f"{folder}/models/{rows[0]['model_version']}", rows[0]["model_version"]
-
-
 def evaluate_saved_model(spark: SparkSession, root: str, model_dir: str | None = None, version: str | None = None,
                          seed: int = SEED, out_dir: str | None = None) -> DataFrame:
-    """Load a saved version, rebuild its holdout by seed, report five metrics (and the class report)."""
-    if model_dir is None:
-        model_dir, version = _saved_version_for(spark, root, seed)
-    if model_dir is None:
-        folder = run_folder(spark, "training")
-        version = train_churn_model(spark, root, seed=seed, out_dir=folder).collect()[0]["model_version"]
-        model_dir = f"{folder}/models/{version}"
-    model = PipelineModel.load(model_dir)
-    version = version or model_dir.rstrip("/").split("/")[-1]
-    holdout = split_rows(spark, root, seed).filter(F.col("split") == "holdout")
-    scored = tr.score(model, holdout, [S.LABEL])
+    """Load a saved version, rebuild its holdout by seed, report five metrics (and the class report).
+
+    ``model_dir`` is a folder of versions that :func:`train_churn_model` adds to.  Without a ``version``, the newest
+    one that a search chose for the current export and this seed is evaluated; only if there is none, one is trained.
+    """
+    store = model_dir or model_store.default_store(spark)
+
+    def saved() -> Row | None:
+        found = model_store.versions(spark, store)
+        if version:
+            return model_store.find_version(found.where(F.col("model_version") == version))
+        return model_store.find_version(found.where((F.col("data_hash") == _data_hash(spark, root)) & F.col("cv_f1").isNotNull()
+                                                    & (F.col("random_state") == seed)))
+
+    row = saved()
+    if row is None and version:
+        raise ValueError(f"no version {version!r} in {store}")
+    if row is None:
+        train_churn_model(spark, root, seed=seed, out_dir=store)
+        row = saved()
+    holdout = split_rows(spark, root, row["random_state"]).filter(F.col("split") == "holdout")
+    scored = materialize(tr.score(model_store.load_model(store, row), holdout, [S.LABEL]))
     q = _holdout_quality(scored)
-    report = spark.createDataFrame([(version, q["f1"], q["accuracy"], q["precision"], q["recall"], q["roc_auc"])],
+    report = spark.createDataFrame([(row["model_version"], q["f1"], q["accuracy"], q["precision"], q["recall"], q["roc_auc"])],
                                    "model_version string, test_f1 double, test_accuracy double, test_precision double, "
                                    "test_recall double, test_roc_auc double")
     out_dir = out_dir or run_folder(spark, "evaluation")
@@ -256,4 +262,4 @@ def evaluate_saved_model(spark: SparkSession, root: str, model_dir: str | None =
 
 
 __all__ = ["fit_classifier", "score_table", "risk_tier_slice", "feature_importance", "shap_values",
-           "shap_importance", "grid_search_cv", "learning_curve", "train_churn_model", "evaluate_saved_model"]
+           "shap_importance", "grid_search_cv", "learning_curve", "trained_version", "train_churn_model", "evaluate_saved_model"]

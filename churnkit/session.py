@@ -58,13 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def state_root(spark: SparkSession) -> str:
-    """The folder of what outlives an application: stream checkpoints, seen requests and logs.
-
-    It lies directly below ``spark.checkpoint.dir``, so a later application resumes the same streams.
-    """
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A folder for what outlives an application, directly below ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
-    return f"{path.rstrip('/') if path else checkpoint_root(spark)}/churnkit-streams"
+    return f"{path.rstrip('/') if path else checkpoint_root(spark)}/{name}"
+
+
+def state_root(spark: SparkSession) -> str:
+    """The folder of stream checkpoints, seen requests and logs; a later application resumes the same streams."""
+    return lasting_folder(spark, "churnkit-streams")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

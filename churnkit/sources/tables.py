@@ -23,6 +23,11 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error",
                 partition_by: list[str] | None = None) -> None:
     """Write a result table as Parquet, CSV (with header) or JSON lines; a table that exists is never replaced."""

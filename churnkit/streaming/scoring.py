@@ -7,6 +7,9 @@ registry is a small table (one row per version) joined to the stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,15 +64,13 @@ def explain_requests(scored: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce(F.col("contributions")[0]["feature"], F.lit("N/A")).alias("top_feature"))
 
 
-def start_scoring(spark: SparkSession, log_path: str, sink: str, checkpoint: str,
-                  registry: DataFrame | None = None, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append scored (and, with a registry, explained) requests to a Parquet inference log."""
+def start_answering(spark: SparkSession, log_path: str, sink: str, checkpoint: str,
+                    answer: Callable[[DataFrame], DataFrame], available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append what ``answer`` makes of the accepted requests to a Parquet log."""
     def append(batch: DataFrame, batch_id: int) -> None:
         new = first_deliveries(batch, batch_id, f"{sink}_seen").persist()
-        scored = score_requests(accepted_requests(new))
-        out = explain_requests(scored, registry) if registry is not None else scored.select(*SCORED_COLUMNS)
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        answer(accepted_requests(new)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         remember(new, batch_id, f"{sink}_seen")
         new.unpersist()
 
@@ -77,3 +78,24 @@ def start_scoring(spark: SparkSession, log_path: str, sink: str, checkpoint: str
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
     return writer.start()
+
+
+def start_scoring(spark: SparkSession, log_path: str, sink: str, checkpoint: str,
+                  registry: DataFrame | None = None, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append scored (and, with a registry, explained) requests to a Parquet inference log."""
+    def answer(accepted: DataFrame) -> DataFrame:
+        scored = score_requests(accepted)
+        return explain_requests(scored, registry) if registry is not None else scored.select(*SCORED_COLUMNS)
+
+    return start_answering(spark, log_path, sink, checkpoint, answer, available_now, max_files_per_trigger)
+
+
+def answer_with_model(model: PipelineModel, means: dict[str, float], churn_rate: float) -> Callable[[DataFrame], DataFrame]:
+    """Class, probability, baseline churn rate and contributions of accepted requests, by a trained model."""
+    def answer(accepted: DataFrame) -> DataFrame:
+        explained = explain.explain_with_model(accepted, model, means)
+        return explained.select("request_id", "ts", predicted_class(F.col("churn_probability")).alias("churn_prediction"),
+                                "churn_probability", F.lit(churn_rate).cast("double").alias("churn_rate_baseline"),
+                                "feature_contributions")
+    return answer

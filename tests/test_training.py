@@ -92,16 +92,26 @@ def test_training_run_leaves_a_usable_version(spark, tables_dir, tmp_path, monke
     assert version["model_version"] == run["model_version"] and version["churn_rate"] == run["churn_rate"]
     assert version["best_params"]["n_estimators"] == 8
     assert set(means_of(version)) == set(S.RAW_FEATURES)
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
-    cells = spark.read.parquet(f"{out}/reports/confusion_matrix").collect()
+    run_dir = next((tmp_path / "run" / "runs").iterdir())
+    assert spark.read.parquet(f"{run_dir}/quarantine").count() > 0
+    cells = spark.read.parquet(f"{run_dir}/reports/confusion_matrix").collect()
     holdout = split_rows(spark, tables_dir).filter(F.col("split") == "holdout").count()
     assert sum(r["rows"] for r in cells) == holdout
     for name in ("class_balance", "correlation_matrix", "classification_report", "roc_curve", "pr_curve"):
-        assert spark.read.parquet(f"{out}/reports/{name}").count() > 0
-
-    model_dir = f"{out}/models/{run['model_version']}"
-    report = train_jobs.evaluate_saved_model(spark, tables_dir, model_dir=model_dir).first()
-    assert abs(report["test_f1"] - run["val_f1"]) < 1e-12
+        assert spark.read.parquet(f"{run_dir}/reports/{name}").count() > 0
+
+    # Later runs find the version and add to the same tables.
+    monkeypatch.setattr(tr, "fit_classifier", None)
+    report = train_jobs.evaluate_saved_model(spark, tables_dir, model_dir=out).first()
+    monkeypatch.undo()
+    assert report["model_version"] == run["model_version"]
+    for name in ("f1", "accuracy", "precision", "recall", "roc_auc"):
+        assert abs(report[f"test_{name}"] - run[f"val_{name}"]) < 1e-12
+    monkeypatch.setitem(train_jobs.GRIDS, "tiny", {"n_estimators": [2], "max_depth": [2], "learning_rate": [0.3],
+                                                   "subsample": [1.0], "min_samples_leaf": [5]})
+    second = train_jobs.train_churn_model(spark, tables_dir, grid="tiny", out_dir=out).first()
+    assert {r["model_version"] for r in spark.read.parquet(f"{out}/versions").collect()} == {run["model_version"], second["model_version"]}
+    model_dir = f"{out}/{version['model_path']}"
 
     # Two customers made up for the test: one with every sign of leaving, one with none.
     base = dict.fromkeys(S.RAW_FEATURES, 0)
