@@ -90,20 +90,26 @@ def _with_totals(counts: DataFrame, groups: list[str]) -> DataFrame:
     return counts.join(side_totals(counts, groups), [*groups, "feature"])
 
 
+def _side_rows() -> tuple[Column, Column]:
+    """Rows of the baseline and of the current side, null for a side without rows, so that no test divides by zero."""
+    return F.nullif(F.col("n_b"), F.lit(0)).cast("double"), F.nullif(F.col("n_c"), F.lit(0)).cast("double")
+
+
 def drift_statistics(counts: DataFrame, groups: list[str]) -> DataFrame:
     """Every test's raw statistics per (groups, feature) in one aggregate over the counts table.
 
     The counts get their running CDFs, side totals and baseline mean joined once;
     one ``groupBy`` then yields the KS gap, Wasserstein area, baseline variance,
-    chi-square sum, Jensen-Shannon divergence and the larger value's counts.
+    chi-square sum, Jensen-Shannon divergence and the larger value's counts.  If a side has
+    no rows, what compares the sides is null: no test then gives a score, or reports drift.
     """
     keys = [*groups, "feature"]
     totals = side_totals(counts, groups)
     mean = counts.groupBy(*keys).agg(
-        (F.sum(F.col("n_baseline") * F.col("value")) / F.sum("n_baseline")).alias("__mean"))
+        F.try_divide(F.sum(F.col("n_baseline") * F.col("value")), F.sum("n_baseline")).alias("__mean"))
     run = running_totals(counts, keys, "value", ["n_baseline", "n_current"], next_cols=["value"])
     t = run.join(totals, keys).join(mean, keys)
-    nb, nc = F.col("n_b").cast("double"), F.col("n_c").cast("double")
+    nb, nc = _side_rows()
     gap = F.col("cum_n_baseline") / nb - F.col("cum_n_current") / nc
     expected = nc * F.col("n_baseline") / nb
     sb, sc = F.col("n_baseline") / nb, F.col("n_current") / nc
@@ -113,7 +119,7 @@ def drift_statistics(counts: DataFrame, groups: list[str]) -> DataFrame:
         F.first("n_b").alias("n_b"), F.first("n_c").alias("n_c"), F.first("n_distinct").alias("n_distinct"),
         F.max(F.abs(gap)).alias("ks_statistic"),
         F.sum(F.abs(gap) * F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0))).alias("w_distance"),
-        (F.sum(F.col("n_baseline") * F.pow(F.col("value") - F.col("__mean"), 2)) / F.first("n_b")).alias("base_var"),
+        F.try_divide(F.sum(F.col("n_baseline") * F.pow(F.col("value") - F.col("__mean"), 2)), F.first("n_b")).alias("base_var"),
         F.sum(F.when(F.col("n_baseline") > 0, F.pow(F.col("n_current") - expected, 2) / expected)).alias("chi_sum"),
         F.count_if(F.col("n_baseline") == 0).alias("unseen_values"),
         (F.sum(js_term) * 0.5).alias("js_divergence"),
@@ -121,7 +127,8 @@ def drift_statistics(counts: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _ks(s: DataFrame, keys: list[str], rules: DriftRules) -> DataFrame:
-    lam = F.col("ks_statistic") * F.sqrt(F.col("n_b").cast("double") * F.col("n_c") / (F.col("n_b") + F.col("n_c")))
+    nb, nc = _side_rows()
+    lam = F.col("ks_statistic") * F.sqrt(nb * nc / (nb + nc))
     out = s.select(*keys, F.col("ks_statistic").alias("statistic"), stats.kolmogorov_sf_udf(lam).alias("p_value"))
     return out.withColumn("drifted", F.col("p_value") <= rules.ks_alpha)
 
@@ -147,7 +154,7 @@ def _chi_square(s: DataFrame, keys: list[str], rules: DriftRules) -> DataFrame:
 
 def _proportion_z(s: DataFrame, keys: list[str], rules: DriftRules) -> DataFrame:
     two = s.filter(F.col("n_distinct") == 2)
-    nb, nc = F.col("n_b").cast("double"), F.col("n_c").cast("double")
+    nb, nc = _side_rows()
     pb, pc = F.col("top_value.n_baseline") / nb, F.col("top_value.n_current") / nc
     pooled = (F.col("top_value.n_baseline") + F.col("top_value.n_current")) / (nb + nc)
     z = (pc - pb) / F.sqrt(pooled * (1 - pooled) * (1.0 / nb + 1.0 / nc))
@@ -196,7 +203,7 @@ def drift_report(counts: DataFrame, groups: list[str], n_features: int,
     keys = [*groups, "feature"]
     s = drift_statistics(counts, groups)
     test = choose_test(F.col("n_b"), F.col("n_distinct"), rules)
-    nb, nc = F.col("n_b").cast("double"), F.col("n_c").cast("double")
+    nb, nc = _side_rows()
     lam = F.col("ks_statistic") * F.sqrt(nb * nc / (nb + nc))
     pb, pc = F.col("top_value.n_baseline") / nb, F.col("top_value.n_current") / nc
     pooled = (F.col("top_value.n_baseline") + F.col("top_value.n_current")) / (nb + nc)
@@ -258,4 +265,4 @@ def distributions(counts: DataFrame, groups: list[str], bins: int = 10) -> DataF
                  F.col("n_c").alias("n")))
     return full.select(*keys, "bin", edge(F.col("bin") - 1).alias("bin_low"), edge(F.col("bin")).alias("bin_high"),
                        F.inline(sides)).select(
-        *keys, "side", "bin", "bin_low", "bin_high", "rows", (F.col("rows") / F.col("n").cast("double")).alias("share"))
+        *keys, "side", "bin", "bin_low", "bin_high", "rows", F.try_divide(F.col("rows"), F.col("n").cast("double")).alias("share"))

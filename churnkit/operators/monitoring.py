@@ -232,6 +232,31 @@ def windowed_churn_rate(traffic: DataFrame, length_s: int = 300) -> DataFrame:
                     (100.0 * F.col("c1") / F.col("predictions").cast("double")).alias("churn_rate_pct"))
 
 
+# Warning levels of the panels: from which value, and below which one.
+ALERT_LEVELS = {"error_rate": [("red", 5.0, None)], "churn_rate": [("red", 60.0, None), ("yellow", 30.0, 60.0)]}
+
+
+def alerts(traffic: DataFrame) -> DataFrame:
+    """Spells of consecutive windows in which a panel stood at one warning level.
+
+    A window that is missing, or at another level, ends a spell.  Consecutive windows start one slide apart, so
+    a session gap between one and two slides joins them; tasks merge their own windows before the shuffle.
+    """
+    panels = (error_rate(traffic).select(F.lit("error_rate").alias("panel"), "window_start", F.col("error_rate_pct").alias("value"))
+              .union(windowed_churn_rate(traffic).select(F.lit("churn_rate"), "window_start", "churn_rate_pct")))
+    level = F.lit(None).cast("string")
+    for panel, levels in ALERT_LEVELS.items():
+        for name, low, high in levels:
+            inside = (F.col("panel") == panel) & (F.col("value") >= low)
+            level = F.when(inside if high is None else inside & (F.col("value") < high), name).otherwise(level)
+    warned = panels.withColumn("level", level).where(F.col("level").isNotNull())
+    spells = warned.groupBy("panel", "level", F.session_window("window_start", f"{PANE_SECONDS * 3 // 2} seconds")).agg(
+        F.min("window_start").alias("started_at"), F.max("window_start").alias("__last"),
+        F.count(F.lit(1)).alias("windows"), F.max("value").alias("peak"))
+    ended = F.timestamp_micros(F.unix_micros("__last") + F.lit(300 * 1_000_000))
+    return spells.select("panel", "level", "started_at", ended.alias("ended_at"), "windows", "peak")
+
+
 def windowed_mean_probability(traffic: DataFrame, length_s: int = 300) -> DataFrame:
     panes = _predict_panes(traffic).filter(F.col("prob_count") > 0)
     w = windows_of(panes, length_s).groupBy("window_start", "window_end").agg(

@@ -61,6 +61,11 @@ def request_category_counts(spark, root): return panel(spark, root, "request_cat
 def windowed_feature_histograms(spark, root): return panel(spark, root, "windowed_feature_histograms")
 
 
+def monitoring_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """When the error rate and the churn rate entered a warning level, how long they stayed and how bad it got."""
+    return mon.alerts(run_facts(spark, root)["traffic"])
+
+
 def monitoring_dashboard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream once for all panels; one row per panel with its row count.
 

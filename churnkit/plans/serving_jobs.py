@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import explain
+from churnkit.operators.features import engineer_features
 from churnkit.operators.scoring import predicted_class
-from churnkit.operators.training import TreeParams
+from churnkit.operators.training import TreeParams, fit_classifier, lay_out, score
 from churnkit.plans import model_store
 from churnkit.plans.evaluation import GateRefused, risk_tier, tier_action
 from churnkit.plans.explain_jobs import KEYS, eligible_batches
 from churnkit.plans.registry import means_of, version_row
 from churnkit.plans.train_jobs import trained_version
-from churnkit.plans.training_table import SEED, validate_snapshots
-from churnkit.session import run_folder, state_root
+from churnkit.plans.training_table import SEED, training_rows, validate_snapshots
+from churnkit.session import materialize, run_folder, state_root
 from churnkit.sources.tables import table_path, written
 from churnkit.streaming.scoring import answer_with_model, start_answering
 from churnkit.streaming.source import source_key
@@ -25,7 +26,7 @@ from churnkit.streaming.source import source_key
 log = logging.getLogger(__name__)
 
 
-def _saved_version(spark: SparkSession, root: str, version: str | None, store: str) -> Row:
+def saved_version(spark: SparkSession, root: str, version: str | None, store: str) -> Row:
     """The named version, or the one fitted with default settings on the current export."""
     if version is None:
         return trained_version(spark, root, store=store)
@@ -65,7 +66,7 @@ def serve_trained_model(spark: SparkSession, root: str, version: str | None = No
     Returns the log of answers, one row per request.  Each model version has a log and a checkpoint of its own.
     """
     store = store_dir or model_store.default_store(spark)
-    row = _saved_version(spark, root, version, store)
+    row = saved_version(spark, root, version, store)
     log_path = table_path(root, "api_requests")
     folder = folder or f"{state_root(spark)}/serve_trained_model/{source_key(spark, log_path)}-{row['model_version'][:16]}"
     answer = answer_with_model(model_store.load_model(store, row), means_of(row), row["churn_rate"])
@@ -77,10 +78,34 @@ def retention_worklist(spark: SparkSession, root: str, batch_month: str | None =
                        store_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Risk tier, action and reasons of every subscriber of the monthly populations, by a saved model."""
     store = store_dir or model_store.default_store(spark)
-    row = _saved_version(spark, root, version, store)
+    row = saved_version(spark, root, version, store)
     people = eligible_batches(spark, root, batch_month).select(*KEYS, *S.RAW_FEATURES)
     explained = explain.explain_with_model(people, model_store.load_model(store, row), means_of(row))
     p, tier = F.col("churn_probability"), risk_tier(F.col("churn_probability"))
     listed = explained.select(*KEYS, p, predicted_class(p).alias("churn_prediction"), tier.alias("tier"),
                               tier_action(tier).alias("action"), "feature_contributions")
     return written(listed, f"{out_dir or run_folder(spark, 'worklists')}/retention_worklist")
+
+
+# Two customers whose answers are known in advance, and the bound each answer has to keep.
+HIGH_RISK = dict(zip(S.RAW_FEATURES, (0, 22, 0, 0, 1, 95.0, 0, 2, 1, 2, 0, 0, 5)))
+LOW_RISK = dict(zip(S.RAW_FEATURES, (0, 50, 1, 1, 48, 45.0, 2, 0, 0, 1, 1, 1, 0)))
+
+
+def model_behavior_check(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the default model on the whole export and check its answers: typical customers at high and at low risk,
+    probabilities in range, a binary class, and equal answers when a row is scored again."""
+    rows = materialize(training_rows(spark, root))
+    model = fit_classifier(lay_out(rows), TreeParams(), SEED)
+    typical = engineer_features(spark.createDataFrame([{**HIGH_RISK, "who": "high"}, {**LOW_RISK, "who": "low"}]))
+    risk = {r["who"]: r["churn_probability"] for r in score(model, typical, ["who"]).collect()}
+    once = score(model, rows, [*S.TABLE_FEATURES]).withColumnsRenamed({"churn_probability": "p", "churn_prediction": "class"})
+    twice = score(model, once, ["p", "class"])
+    bad = twice.agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(~F.coalesce(F.col("p").between(0, 1), F.lit(False))).alias("probability_range"),
+                    F.count_if(~F.coalesce(F.col("class").isin(0, 1), F.lit(False))).alias("binary_class"),
+                    F.count_if(~F.col("p").eqNullSafe(F.col("churn_probability"))).alias("deterministic")).first()
+    checks = [("high_risk", 1, int(not risk["high"] > 0.4)), ("low_risk", 1, int(not risk["low"] < 0.6)),
+              *((name, bad["rows"], bad[name]) for name in ("probability_range", "binary_class", "deterministic"))]
+    return spark.createDataFrame([(*check, check[2] == 0) for check in checks],
+                                 "check string, rows_checked bigint, failures bigint, passed boolean")
