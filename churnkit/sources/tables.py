@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,13 +17,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path`` (a file, a folder or a pattern), grouped by their header."""
+    files = sorted(r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect())
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(lambda file: tuple(spark.read.option("header", True).csv(file).columns), files))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        layouts.setdefault(header, []).append(file)
+    return layouts
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with a header, every column as text, bound by header name.
+    """Read CSV files with headers, every column as text, bound by the name in each file's own header.
 
-    Types are assigned later by validation, by name, so swapped columns in the
-    file cannot swap values silently.
+    Types are assigned later by validation, by name, so columns that files order differently cannot
+    swap values.  Files with different sets of columns raise an error.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    parts = [spark.read.schema(", ".join(f"`{c}` string" for c in columns)).option("header", True).csv(files)
+             for columns, files in csv_layouts(spark, path).items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -110,7 +110,27 @@ def test_csv_export_is_read_by_header_name(spark, tmp_path):
     bad[header.index("age")] = "5"
     path = tmp_path / "export.csv"
     path.write_text(",".join(header) + "\n" + ",".join(row) + "\n" + ",".join(bad) + "\n")
-    from churnkit.plans.training_table import load_dataset
-    out = load_dataset(spark, str(path)).collect()
+    from churnkit.plans.csv_imports import load_dataset
+    out = load_dataset(spark, str(path), out_dir=str(tmp_path / "one")).collect()
     assert len(out) == 1 and out[0]["age"] == 52 and out[0]["monthly_charges"] == 64.35
-    assert out[0]["total_charges"] == 598.8 and out[0]["ticket_rate"] == 1.0
+    # 23 months at 64.35; 2 tickets in 23 months.
+    assert out[0]["total_charges"] == 1480.05 and out[0]["ticket_rate"] == 1.0435
+    assert [r["failures"] for r in spark.read.parquet(str(tmp_path / "one" / "quarantine")).collect()] == [["age:domain"]]
+
+
+def test_files_with_different_column_orders_keep_all_rows(spark, tmp_path):
+    from churnkit.plans.csv_imports import import_exports, load_dataset
+    values = dict(zip(["subscriber_id", "extracted_at", *S.RAW_FEATURES, "churn"], ["7", "2024-01-01 00:00:00", *map(str, VALID)]))
+    for i, (name, order) in enumerate({"a": list(values), "b": list(reversed(values))}.items()):
+        (tmp_path / "in" / name).mkdir(parents=True)
+        lines = [",".join(order), ",".join((values | {"age": str(30 + i)})[c] for c in order), ",".join((values | {"age": "5"})[c] for c in order)]
+        (tmp_path / "in" / name / "part.csv").write_text("\n".join(lines) + "\n")
+    rows = load_dataset(spark, str(tmp_path / "in" / "*"), out_dir=str(tmp_path / "all")).collect()
+    assert sorted(r["age"] for r in rows) == [30, 31] and {r["monthly_charges"] for r in rows} == {64.35}
+
+    (tmp_path / "in" / "c").mkdir()
+    (tmp_path / "in" / "c" / "part.csv").write_text("subscriber_id,age\n1,40\n")
+    found = {r["export"]: r for r in import_exports(spark, str(tmp_path / "in"), str(tmp_path / "merged")).collect()}
+    assert [(found[e]["rows"], found[e]["accepted"], found[e]["quarantined"]) for e in "abc"] == [(2, 1, 1), (2, 1, 1), (1, 0, 0)]
+    assert found["a"]["refusal"] is None and found["c"]["refusal"].startswith("missing:churn,contract_type")
+    assert spark.read.parquet(str(tmp_path / "merged" / "training_table")).count() == 2
