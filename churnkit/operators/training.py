@@ -188,30 +188,6 @@ def learning_curve_sizes(m: int, fractions=tuple(i / 10 for i in range(1, 11)))
     return sorted({int(f * m + 1e-9) for f in fractions if int(f * m + 1e-9) > 0})
 
 
-def learning_curve(ordered: DataFrame, params: TreeParams, folds: int = 5, seed: int = 42,
-                   parallelism: int = 4, label: str = S.LABEL) -> list[dict]:
-    """F1 on the first s rows of each fold's training part and on the fold, for ten sizes.
-
-    ``ordered`` holds the training rows with ``fold`` and ``order``: a 0-based,
-    seed-determined position within the fold's training part for each
-    (row, held-out fold) pair, as :func:`churnkit.plans.train_jobs` lays out.
-    """
-    ordered = lay_out(ordered, ("k", "order"), label)
-    parts = ordered.filter(F.col("k") < folds).groupBy("k").agg(F.count(F.lit(1)).alias("m")).collect()
-    sizes_by_fold = {r["k"]: r["m"] for r in parts}
-    sizes = learning_curve_sizes(min(sizes_by_fold.values()))
-
-    def task(s: int, k: int):
-        def run():
-            part = ordered.filter((F.col("k") == k) & (F.col("order") < s))
-            held = ordered.filter((F.col("k") == k + folds))
-            model = fit_classifier(part, params, seed, label)
-            return {"train_size": s, "fold": k, "train_f1": f1_of(model, part, label), "val_f1": f1_of(model, held, label)}
-        return run
-
-    return _run_parallel([task(s, k) for s in sizes for k in range(folds)], parallelism)
-
-
 def gbt_stage(model: PipelineModel):
     return model.stages[-1]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 
 import numpy as np
 
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
+from churnkit.functions.cumulative import running_totals
 from churnkit.operators import curves, lineage, metrics, profile
 from churnkit.operators import shap as shap_op
 from churnkit.operators import training as tr
+from churnkit.operators.boosting import Fit, fit_together
 from churnkit.operators.features import assemble_features
 from churnkit.operators.ranking import exact_positions
 from churnkit.plans import model_store
@@ -126,33 +128,48 @@ def _best_candidate(trials: DataFrame) -> tuple[tr.TreeParams, float]:
     return _params(**{p: best[p] for p in names}), float(best["mean_test_f1"])
 
 
+def _training_orders(train: DataFrame, seed: int) -> DataFrame:
+    """Each row's place in the training part of every fold, in one seeded order; -1 in the fold that holds it out."""
+    ranked = exact_positions(train, [], seed, n_strata=1, position_col="place")
+    ranked = ranked.withColumns({f"in_{k}": (F.col("fold") == k).cast("long") for k in range(FOLDS)})
+    counted = running_totals(ranked, [], "place", [f"in_{k}" for k in range(FOLDS)])
+    return counted.withColumn("orders", F.array(*[
+        F.when(F.col("fold") == k, F.lit(-1)).otherwise(F.col("place") - F.col(f"cum_in_{k}")) for k in range(FOLDS)]))
+
+
 def learning_curve(spark: SparkSession, root: str, n_estimators: int | None = None, max_depth: int | None = None,
                    learning_rate: float | None = None, subsample: float | None = None,
-                   min_samples_leaf: int | None = None, seed: int = SEED, parallelism: int = 8,
+                   min_samples_leaf: int | None = None, seed: int = SEED, lanes: int = 4,
                    out_dir: str | None = None, grid: str = "fast") -> DataFrame:
     """Mean and deviation of train and validation F1 at ten training sizes over the five folds.
 
-    The curve is that of the best candidate of a cross-validated search over ``grid``, the model that
-    :func:`train_churn_model` trains.  If any model parameter is given, there is no search, and the
-    others have the defaults of :func:`fit_classifier`.
+    The curve is that of the best candidate of ``grid`` by mean F1 on the held-out folds, the first one on ties.  If any
+    model parameter is given, it is the only candidate, and the others have the defaults of :func:`fit_classifier`.
+    The models of all candidates, folds and sizes grow together.
     """
-    rows = _split(spark, root, seed)
     given = {"n_estimators": n_estimators, "max_depth": max_depth, "learning_rate": learning_rate,
              "subsample": subsample, "min_samples_leaf": min_samples_leaf}
     given = {name: value for name, value in given.items() if value is not None}
-    params = _params(**given) if given else _best_candidate(_search(spark, rows, grid, seed, parallelism))[0]
-    train = rows.filter(F.col("split") == "train").drop("position", "split")
-    ks = spark.range(FOLDS).select(F.col("id").alias("k"))
-    parts = train.crossJoin(F.broadcast(ks)).filter(F.col("fold") != F.col("k"))
-    ordered = exact_positions(parts, ["k"], seed + 1, n_strata=FOLDS).withColumnRenamed("position", "order")
-    held = train.withColumn("k", F.col("fold") + FOLDS).withColumn("order", F.lit(0).cast("long"))
-    results = tr.learning_curve(ordered.unionByName(held), params, FOLDS, seed, parallelism)
-    df = spark.createDataFrame([(r["train_size"], r["fold"], r["train_f1"], r["val_f1"]) for r in results],
-                               "train_size bigint, fold bigint, train_f1 double, val_f1 double")
-    out = df.groupBy("train_size").agg(
-        F.avg("train_f1").alias("train_f1_mean"), F.stddev_pop("train_f1").alias("train_f1_std"),
-        F.avg("val_f1").alias("val_f1_mean"), F.stddev_pop("val_f1").alias("val_f1_std"))
-    return written(out, f"{out_dir or run_folder(spark, 'reports')}/learning_curve")
+    candidates = [_params(**given)] if given else tr.grid_candidates(GRIDS[grid])
+    train = _split(spark, root, seed).filter(F.col("split") == "train").drop("position", "split")
+    rows = tr.lay_out(_training_orders(train, seed + 1), ("orders", "fold"))
+    held = [r["count"] for r in rows.groupBy("fold").count().collect()]
+    sizes = tr.learning_curve_sizes(sum(held) - max(held))
+    shared = list(dict.fromkeys(replace(c, n_estimators=0) for c in candidates))
+    fits = [Fit(k, size, params) for params in shared for k in range(FOLDS) for size in [None, *sizes]]
+    found = fit_together(rows, fits, FOLDS, sorted({c.n_estimators for c in candidates}), seed, lanes=lanes)
+    scores = {(r["fit"], r["n_estimators"]): (r["train_f1"], r["val_f1"]) for r in found}
+
+    def of(candidate: tr.TreeParams, size: int | None) -> np.ndarray:
+        """Train and validation F1 of a candidate at one size, by fold."""
+        params = replace(candidate, n_estimators=0)
+        return np.array([scores[Fit(k, size, params), candidate.n_estimators] for k in range(FOLDS)])
+
+    best = max(candidates, key=lambda c: of(c, None)[:, 1].mean())
+    curve = [(size, *(float(v) for pair in zip(of(best, size).mean(0), of(best, size).std(0)) for v in pair)) for size in sizes]
+    out = spark.createDataFrame(curve, "train_size bigint, train_f1_mean double, train_f1_std double, "
+                                       "val_f1_mean double, val_f1_std double")
+    return written(out, f"{out_dir or run_folder(spark, 'reports')}/learning_curve").orderBy("train_size")
 
 
 def _holdout_quality(scored: DataFrame) -> dict:

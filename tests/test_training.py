@@ -55,20 +55,6 @@ def test_learning_curve_sizes_follow_the_smallest_training_part(spark, tables_di
     assert all(0 <= r["train_f1_mean"] <= 1 and 0 <= r["val_f1_mean"] <= 1 for r in out)
 
 
-def test_learning_curve_is_that_of_the_best_candidate(spark, tables_dir, monkeypatch):
-    monkeypatch.setitem(train_jobs.GRIDS, "fast", {"n_estimators": [2], "max_depth": [1, 3], "learning_rate": [0.3],
-                                                   "subsample": [0.8], "min_samples_leaf": [5]})
-    used = []
-    monkeypatch.setattr(tr, "learning_curve", lambda ordered, params, *_: used.append(params) or [
-        {"train_size": 10, "fold": 0, "train_f1": 0.5, "val_f1": 0.5}])
-    train_jobs.learning_curve(spark, tables_dir)
-    means = {}
-    for t in train_jobs.grid_search_cv(spark, tables_dir).collect():
-        means[t["max_depth"]] = means.get(t["max_depth"], 0) + t["test_f1"] / 5
-    assert len(set(means.values())) == 2
-    assert used == [tr.TreeParams(2, max(means, key=means.get), 0.3, 0.8, 5)]
-
-
 def test_search_scores_shorter_models_from_the_longest_fit(spark, tables_dir):
     train = split_rows(spark, tables_dir).filter(F.col("split") == "train").persist()
     short, long = (tr.TreeParams(n, 2, 0.1, 0.8, 5) for n in (3, 6))
