@@ -41,10 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere; other texts stay as they are."""
-    cut = repeats.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return cut.withColumns(changed).select(*docs.columns)
+    # The documents travel as one struct, so that no column of theirs meets one that the cut adds.
+    cut = repeats.remove_repeated_passages(docs.select(F.struct("*").alias("doc")), id_col="doc.doc_id", text_col="doc.text")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("doc.text"))
+    changed = {"text": text, "n_chars": F.length(text)}
+    return cut.select(*[(changed[f.name].cast(f.dataType) if f.name in changed else F.col("doc")[f.name]).alias(f.name)
+                        for f in docs.schema])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
