@@ -100,6 +100,34 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).drop("first_tie")
 
 
+class SequenceFile:
+    """One token file, mapped into memory: ``file[i]`` gives the ids and the mask of its i-th sequence as views
+    of the file, found by position alone, without reading or copying others.
+
+    ``path`` is a ``file`` of :func:`write_token_files` on a mounted folder; a closed file can't be read.
+    """
+
+    def __init__(self, path: str):
+        store, name = _file_system(path)
+        if not isinstance(store, fs.LocalFileSystem):
+            raise ValueError(f"{path} is not on a mounted folder and can't be mapped into memory")
+        self.file = pa.ipc.open_file(pa.memory_map(f"{name}.arrow"))
+        batches = self.file.num_record_batches
+        self.length = (batches - 1) * SEQUENCES_PER_BATCH + self.file.get_batch(batches - 1).num_rows if batches else 0
+
+    def __len__(self) -> int:
+        return self.length
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        if not 0 <= i < self.length:
+            raise IndexError(f"sequence {i} of {self.length}")
+        # Every batch but the last is full.
+        batch, row = self.file.get_batch(i // SEQUENCES_PER_BATCH), i % SEQUENCES_PER_BATCH
+        size = batch.column("ids").type.list_size
+        ids, mask = (batch.column(name).values.slice(row * size, size) for name in ("ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True), mask
+
+
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -125,10 +126,14 @@ def test_packing_and_token_files(spark, docs, rows, tokenizer):
     ordered = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
     assert ordered.length.sum().max() <= 128
     assert (ordered.length.cumsum() - pieces.length == pieces.offset).all()
+    checksum = lambda values: zlib.crc32(np.array(values, "<u4").tobytes())
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == checksum([*ids[piece.doc_id], 2][piece.start: piece.start + piece.length])
     files = token_files.write_token_files(docs, run_folder(spark, "test-tokens"), tokenizer_file(), length=64)
     read = token_files.read_token_files(files).toPandas().sort_values("doc_id")
     assert read.n_tokens.tolist() == [len(ids[i]) + 1 for i in read.doc_id]
     assert (read.n_tokens.cumsum() - read.n_tokens).tolist() == read.start.tolist()
+    assert read.ids_crc32.tolist() == [checksum([*ids[i], 0]) for i in read.doc_id]
 
 
 def test_pair_index_encoding(docs, rows, tokenizer):
