@@ -111,6 +111,7 @@ def _pieces(tokenizer: str, length: int, end_id: int):
             yield pa.record_batch([part.column("id").take(pa.array(doc)), pa.array(piece.astype(np.int32)),
                                    pa.array(start), pa.array(stop - start), pa.array(sums, pa.int64())],
                                   names=["id", "piece", "start", "length", "ids_crc32"])
+        encoder.shrink()
     return cut
 
 

@@ -168,6 +168,13 @@ class TextEncoder:
         ids, bounds = self.parts.look_up(keys, part_of)
         return ids, bounds[edges]
 
+    def shrink(self) -> None:
+        """Forget caches that are more than half full, so that a worker process left idle after a task holds little."""
+        for cache in (self.words, self.parts):
+            if len(cache.index) > cache.limit // 2:
+                cache._forget()
+        release_memory()
+
     def count_parts(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens and how many characters each part has, given the keys of :func:`keys_of`."""
         at = self.parts.positions(keys, part_of)
