@@ -94,6 +94,11 @@ def top_contributions(contribs: Column, min_abs: float = S.CONTRIBUTION_MIN_ABS,
                                                    e["contribution"].alias("contribution"))).cast(CONTRIB_TYPE)
 
 
+def top_feature(contributions: Column) -> Column:
+    """The feature of the first contribution, 'N/A' in an empty list."""
+    return F.coalesce(F.get(contributions, F.lit(0))["feature"], F.lit("N/A"))
+
+
 def shortest_number(v: Column) -> Column:
     """12.0 as '12', 2.5 as '2.5'."""
     return F.when(v == F.rint(v), v.cast("bigint").cast("string")).otherwise(v.cast("string"))

@@ -61,7 +61,7 @@ def explain_requests(scored: DataFrame, registry: DataFrame) -> DataFrame:
         "request_id", "ts", F.col("__served").alias("model_version"), *S.RAW_FEATURES,
         *S.DERIVED_FEATURES, "churn_prediction", "churn_probability", "contributions",
         F.size("contributions").cast("long").alias("n_contributions"),
-        F.coalesce(F.col("contributions")[0]["feature"], F.lit("N/A")).alias("top_feature"))
+        explain.top_feature(F.col("contributions")).alias("top_feature"))
 
 
 def start_answering(spark: SparkSession, log_path: str, sink: str, checkpoint: str,

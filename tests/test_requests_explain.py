@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from churnkit import schema as S
 from churnkit.operators import explain
 from churnkit.operators.scoring import fixed_probability
 from churnkit.sources import requests as rq
+from churnkit.streaming import scoring
 
 # Request bodies below are made up for the test, including deliberately cut-off and malformed JSON.
 GOOD = ('{"gender":0,"age":41,"partner":0,"dependents":0,"tenure_months":17,"monthly_charges":57.25,'
@@ -83,6 +85,25 @@ def test_leave_one_out_matches_rescoring(spark):
     assert none.collect()[0]["t"] == []
 
 
+# A made-up customer whose features are the training means themselves, so that no feature contributes.
+AVERAGE = dict(zip(S.RAW_FEATURES, (0, 41.0, 0, 0, 17.0, 57.25, 1, 3, 1, 1, 0, 0, 1.0)))
+
+
+def registry_of(spark, means):
+    rows = [("v1", datetime(2024, 1, 1), [(f, float(v)) for f, v in means.items()], 0.25)]
+    return spark.createDataFrame(rows, "model_version string, registered_at timestamp, "
+                                       "feature_means array<struct<feature:string,mean:double>>, churn_rate double")
+
+
+def test_requests_without_contributions_are_logged(spark):
+    body = GOOD.replace('"tenure_months":17', '"tenure_months":2')
+    log = spark.createDataFrame([(i, datetime(2024, 1, 2), "POST", "/predict", "v1", b) for i, b in enumerate([GOOD, body])],
+                                "request_id long, ts timestamp, method string, endpoint string, model_version string, body string")
+    explained = scoring.explain_requests(scoring.score_requests(scoring.accepted_requests(log)), registry_of(spark, AVERAGE))
+    found = {r["request_id"]: (r["n_contributions"], r["top_feature"]) for r in explained.collect()}
+    assert found == {0: (0, "N/A"), 1: (1, "tenure_months")}
+
+
 def test_key_driver_labels(spark):
     rows = [("m", 1, [("monthly_charges", 95.5, 0.2), ("contract_type", 0.0, 0.1), ("tenure_months", 12.0, -0.05),
                       ("age", 22.0, 0.01), ("num_tickets", 2.5, 0.004), ("internet_service", 3.0, -0.004),
