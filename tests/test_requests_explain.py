@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import explain
 from churnkit.operators.scoring import fixed_probability
+from churnkit.plans import explain_jobs
 from churnkit.sources import requests as rq
 from churnkit.streaming import scoring
 
@@ -104,6 +106,22 @@ def test_requests_without_contributions_are_logged(spark):
     assert found == {0: (0, "N/A"), 1: (1, "tenure_months")}
 
 
+@pytest.fixture
+def average_and_new_customers(spark, tmp_path):
+    """Made-up tables: in June one average customer and one who is new, in July three average ones."""
+    people = [("2024-06", 1, AVERAGE), ("2024-06", 2, {**AVERAGE, "tenure_months": 2.0}), *[("2024-07", i, AVERAGE) for i in (1, 2, 3)]]
+    rows = [(month, i, *(float(values[f]) for f in S.RAW_FEATURES)) for month, i, values in people]
+    batches = spark.createDataFrame(rows, "batch_month string, subscriber_id long, " + ", ".join(f"{f} double" for f in S.RAW_FEATURES))
+    batches.write.parquet(f"{tmp_path}/scoring_batches.parquet")
+    registry_of(spark, AVERAGE).write.parquet(f"{tmp_path}/model_registry.parquet")
+    return str(tmp_path)
+
+
+def test_customers_without_contributions_are_listed(spark, average_and_new_customers):
+    found = explain_jobs.top_contributions(spark, average_and_new_customers, batch_month="2024-06").collect()
+    assert {r["subscriber_id"]: (r["n_contributions"], r["top_feature"]) for r in found} == {1: (0, "N/A"), 2: (1, "tenure_months")}
+
+
 def test_key_driver_labels(spark):
     rows = [("m", 1, [("monthly_charges", 95.5, 0.2), ("contract_type", 0.0, 0.1), ("tenure_months", 12.0, -0.05),
                       ("age", 22.0, 0.01), ("num_tickets", 2.5, 0.004), ("internet_service", 3.0, -0.004),
