@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
@@ -86,9 +86,9 @@ def top_driver_counts(spark: SparkSession, root: str, batch_month: str | None =
                       version: str | None = None) -> DataFrame:
     top = top_contributions(spark, root, batch_month, version)
     counts = top.groupBy("batch_month", "top_feature").agg(F.count(F.lit(1)).alias("subscribers"))
-    totals = top.groupBy("batch_month").agg(F.count(F.lit(1)).alias("__n"))
-    return counts.join(totals, "batch_month").select(
-        "batch_month", "top_feature", "subscribers", (F.col("subscribers") / F.col("__n").cast("double")).alias("share"))
+    # At most one row per feature and month: a bounded table, so that customers are explained only once.
+    total = F.sum("subscribers").over(Window.partitionBy("batch_month"))
+    return counts.select("batch_month", "top_feature", "subscribers", (F.col("subscribers") / total.cast("double")).alias("share"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above, latest version, every month.

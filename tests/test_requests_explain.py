@@ -122,6 +122,11 @@ def test_customers_without_contributions_are_listed(spark, average_and_new_custo
     assert {r["subscriber_id"]: (r["n_contributions"], r["top_feature"]) for r in found} == {1: (0, "N/A"), 2: (1, "tenure_months")}
 
 
+def test_customers_without_a_driver_are_counted(spark, average_and_new_customers):
+    found = explain_jobs.top_driver_counts(spark, average_and_new_customers).collect()
+    assert {tuple(r) for r in found} == {("2024-06", "N/A", 1, 0.5), ("2024-06", "tenure_months", 1, 0.5), ("2024-07", "N/A", 3, 1.0)}
+
+
 def test_key_driver_labels(spark):
     rows = [("m", 1, [("monthly_charges", 95.5, 0.2), ("contract_type", 0.0, 0.1), ("tenure_months", 12.0, -0.05),
                       ("age", 22.0, 0.01), ("num_tickets", 2.5, 0.004), ("internet_service", 3.0, -0.004),
