@@ -75,11 +75,12 @@ def traffic_facts(log: DataFrame) -> DataFrame:
 
 
 def observed_requests(log: DataFrame) -> DataFrame:
-    """/predict rows answered 200 or 400 (features are observed before scoring), bodies parsed."""
+    """/predict rows answered 200 or 400 (features are observed before scoring), with the features that panels show."""
     rows = log.filter((F.col("endpoint") == "/predict") & F.col("status").isin(200, 400))
     if not log.isStreaming:
         rows = rq.spread_for_parsing(rows.select("ts", "body"))
-    return rq.parse_bodies(rows.select("ts", "body"))
+    shown = list(dict.fromkeys([*FEATURE_BOUNDS, *CATEGORY_FEATURES]))
+    return rq.parse_bodies(rows.select("ts", "body"), fields=shown).select("ts", *shown)
 
 
 def feature_facts(parsed: DataFrame) -> DataFrame:
@@ -107,8 +108,9 @@ def category_facts(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"))
 
 
-def all_facts(log: DataFrame) -> dict[str, DataFrame]:
-    parsed = observed_requests(log)
+def all_facts(log: DataFrame, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The fact tables of a log; ``parsed`` holds its :func:`observed_requests` if the caller keeps them."""
+    parsed = observed_requests(log) if parsed is None else parsed
     return {"traffic": traffic_facts(log), "feature_values": feature_facts(parsed),
             "category_values": category_facts(parsed)}
 

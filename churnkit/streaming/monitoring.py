@@ -22,12 +22,15 @@ FACT_TABLES = ("traffic", "feature_values", "category_values")
 
 def write_facts(batch: DataFrame, batch_id: int, sink: str, tables=FACT_TABLES) -> None:
     batch = first_deliveries(batch, batch_id, f"{sink}_seen").persist()
+    # Two fact tables read the parsed features; parsing costs far more than keeping these few numbers.
+    parsed = mon.observed_requests(batch).persist()
     try:
-        facts = mon.all_facts(batch)
+        facts = mon.all_facts(batch, parsed)
         for name in tables:
             facts[name].write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
         remember(batch, batch_id, f"{sink}_seen")
     finally:
+        parsed.unpersist()
         batch.unpersist()
 
 

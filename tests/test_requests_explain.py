@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
-from churnkit.operators import explain
+from churnkit.operators import explain, monitoring
 from churnkit.operators.scoring import fixed_probability
 from churnkit.plans import explain_jobs
 from churnkit.sources import requests as rq
@@ -142,3 +142,10 @@ def test_key_driver_labels(spark):
 
 def test_body_may_start_with_line_breaks_and_tabs(spark):
     assert [r["errors"] for r in parse(spark, ["\n" + GOOD, "\t\r\n " + GOOD])] == [[], []]
+
+
+def test_monitoring_parses_only_the_features_it_shows(spark):
+    log = spark.createDataFrame([(datetime(2024, 1, 2), "/predict", 200, GOOD)], "ts timestamp, endpoint string, status int, body string")
+    seen = monitoring.observed_requests(log)
+    assert sorted(seen.columns) == sorted(["ts", "age", "tenure_months", "monthly_charges", "num_tickets", "contract_type", "internet_service"])
+    assert seen.select("age", "monthly_charges", "contract_type").first() == (41.0, 57.25, 1)
