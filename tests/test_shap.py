@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 
+from churnkit.operators import shap
 from churnkit.operators.shap import Tree, shap_matrix
 
 
@@ -55,3 +56,15 @@ def test_tree_shap_equals_brute_force_and_sums_to_log_odds():
         assert math.isclose(base + phi[r].sum(), full, abs_tol=1e-12)
     assert np.all(phi[:, 3] == 0)
     assert math.isclose(base, 2.0 * 0.7 * (35 * 1.0 + 10 * -2.0 + 30 * 3.0 + 15 * 0.5 + 10 * -1.5) / 100)
+
+
+def test_a_tree_is_worked_out_once_for_all_batches(monkeypatch):
+    tree, sizes = small_tree(), []
+    direct = shap.tree_shap
+    monkeypatch.setattr(shap, "tree_shap", lambda goes_left, t, rows: sizes.append(rows) or direct(goes_left, t, rows))
+    batches = np.random.default_rng(1).uniform(-1, 4, (3, 500, 4))
+    looked_up = [shap_matrix(X, [tree])[0] for X in batches]
+    assert sizes == [2**4]
+    monkeypatch.setattr(shap, "TABLE_SPLITS", 0)
+    for X, found in zip(batches, looked_up):
+        assert np.array_equal(found, shap_matrix(X, [tree])[0])
