@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
+from churnkit.operators import boosting
 from churnkit.operators import training as tr
 from churnkit.operators.features import engineer_features
 from churnkit.plans import train_jobs
@@ -69,6 +70,18 @@ def test_search_scores_shorter_models_from_the_longest_fit(spark, tables_dir):
     train.unpersist()
 
 
+def test_search_grows_all_models_together(spark, tables_dir, monkeypatch):
+    train = split_rows(spark, tables_dir).filter(F.col("split") == "train")
+    candidates = tr.grid_candidates({"n_estimators": [2, 4], "max_depth": [1, 3], "learning_rate": [0.3], "subsample": [0.8],
+                                     "min_samples_leaf": [5]})
+    monkeypatch.setattr(tr, "fit_classifier", None)
+    monkeypatch.setattr(boosting, "SAVED_EVERY", 2)
+    one, two = (tr.grid_search(train, candidates, parallelism=n) for n in (1, 2))
+    assert [(t["candidate_id"], t["fold"]) for t in one] == [(c, k) for c in range(4) for k in range(5)]
+    scores = lambda trials: [(t["train_f1"], t["test_f1"]) for t in trials]
+    assert scores(one) == scores(two) and len(set(scores(one))) > 5
+
+
 def test_training_run_leaves_a_usable_version(spark, tables_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(train_jobs.GRIDS, "tiny", {"n_estimators": [8], "max_depth": [3], "learning_rate": [0.3],
                                                    "subsample": [1.0], "min_samples_leaf": [5]})
