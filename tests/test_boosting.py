@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from churnkit import schema as S
 from churnkit.operators import training as tr
-from churnkit.operators.boosting import CELLS, Cells, Fit, fit_together
+from churnkit.operators.boosting import CELLS, Cells, Fit, fit_together, value_edges
 from churnkit.plans import train_jobs
 from churnkit.plans.training_table import split_rows
 
@@ -75,3 +79,28 @@ def test_features_counted_in_shared_cells_have_their_own_sums():
     found = cells.by_feature(sums)
     for f, n in enumerate(sizes):
         assert (found[:, f, :n].ravel() == np.bincount(node * n + bins[f], weights, 4 * n)).all()
+
+
+def test_a_fit_is_as_good_as_that_of_mllib_and_does_not_depend_on_partitions(rows):
+    params = tr.TreeParams(12, 3, 0.2, 0.8, 5)
+    one, two = (tr.fit_classifier(table, params) for table in (rows, rows.repartition(5)))
+    scores = lambda model: sorted(r[0] for r in tr.score(model, rows, ["orders"]).select("churn_probability").collect())
+    assert scores(one) == scores(two)
+    assert list(tr.gbt_stage(one).treeWeights) == [1.0] + [0.2] * 11
+    data = VectorAssembler(inputCols=S.TABLE_FEATURES, outputCol="features").transform(rows)
+    plain = GBTClassifier(labelCol=S.LABEL, maxIter=12, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=5, seed=1)
+    scored = plain.fit(data).transform(data).select(S.LABEL, vector_to_array("probability")[1].alias("p"))
+    loss = lambda table: table.agg(F.avg(-F.ln(F.when(F.col(S.LABEL) == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
+    assert abs(loss(tr.score(one, rows, [S.LABEL]).withColumnRenamed("churn_probability", "p")) - loss(scored)) < 0.02
+
+
+def test_rare_values_have_bins_of_their_own(spark):
+    # Made up: of a hundred values one is 0, one is 0.5 and the rest are 2; the other feature has many values.
+    table = spark.range(1000).select(F.when(F.col("id") % 100 < 2, F.col("id") % 100 / 2).otherwise(2.0).alias("rare"), F.col("id").alias("many"))
+    rare, many = value_edges(table, ["rare", "many"])
+    assert rare.tolist() == [0.0, 0.5] and len(many) == 31
+
+
+def test_a_fit_refuses_rows_without_a_value(rows):
+    with pytest.raises(ValueError, match="1 training rows"):
+        tr.fit_classifier(rows.limit(50).union(rows.limit(1).withColumn("age", F.lit(None).cast("int"))), PARAMS)
