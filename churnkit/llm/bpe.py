@@ -116,7 +116,7 @@ class PairIndexEncoder:
         kept = np.append(0, np.cumsum(alive))
         return symbols[:count][alive].astype(np.uint32), kept[ends] - kept[ends - sizes]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the n + 1 offsets of each text's ids."""
         return self.text.encode(texts)
 
@@ -137,7 +137,7 @@ def _round_trip(tokenizer: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_pair_index(tokenizer)
         for part in slices(batches, "text"):
-            ids, bounds = encoder.encode(part.column("text").to_pylist())
+            ids, bounds = encoder.encode(part.column("text"))
             ids = ids.astype("<u4")
             rows = [ids[low:high] for low, high in zip(bounds[:-1], bounds[1:])]
             yield pa.record_batch([
@@ -152,7 +152,7 @@ def _ids(tokenizer: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_pair_index(tokenizer)
         for part in slices(batches, "text"):
-            ids, bounds = encoder.encode(part.column("text").to_pylist())
+            ids, bounds = encoder.encode(part.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.record_batch([part.column("id"), lists], names=["id", "ids"])
     return run

@@ -95,7 +95,7 @@ def _pieces(tokenizer: str, length: int, end_id: int):
         encoder = load_encoder(tokenizer)
         end = np.array([end_id], "<u4")
         for part in slices(batches, "text"):
-            ids, bounds = encoder.encode(part.column("text").to_pylist())
+            ids, bounds = encoder.encode(part.column("text"))
             sizes = np.diff(bounds) + 1
             count = -(-sizes // length)
             doc = np.repeat(np.arange(len(sizes)), count)

@@ -9,17 +9,25 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from churnkit.llm.arrow import release_memory
 
 # The published split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Letters are one word, and any of these marks behind them another.
+MARKS = ".,;:!?#*$%&"
 CACHE_PARTS = 600_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
+# The same for Arrow, whose \s is ASCII.
+_ARROW_SPACE_AFTER_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 _CUTS = re.compile(r"(?<=\S)(?= )")
 
 
@@ -82,30 +90,36 @@ class PartCache:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.held = 0
+        # A key that is looked up for the first time gets the next number.
+        self.index: defaultdict[str, int] = defaultdict(count().__next__)
+        self.parts = self.held = 0
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.lengths, self.chars = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def positions(self, keys: list[str], text_of=str) -> np.ndarray:
         """Where each key's entry is in ``starts`` and ``lengths``; ``text_of`` gives a new key's text."""
-        wanted = set(keys)
-        new = wanted.difference(self.index)
-        if len(self.index) + len(new) > self.limit and self.index:
+        try:
+            at = np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
+            if len(self.index) > self.limit and self.parts:
+                self._forget()
+                at = np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
+            if len(self.index) > self.parts:
+                self._add([text_of(k) for k in islice(reversed(self.index), len(self.index) - self.parts)][::-1])
+        except BaseException:
+            # Numbered keys without ids must not stay.
             self._forget()
-            new = wanted
-        if new:
-            new = list(new)
-            texts = [text_of(k) for k in new]
-            ids, lengths = self.encode_parts(texts)
-            parts = len(self.index)
-            self.index.update(zip(new, range(parts, parts + len(new))))
-            self.starts = _put(self.starts, parts, self.held + np.cumsum(lengths) - lengths)
-            self.lengths = _put(self.lengths, parts, lengths)
-            self.chars = _put(self.chars, parts, np.fromiter(map(len, texts), np.int64, len(texts)))
-            self.ids = _put(self.ids, self.held, ids)
-            self.held += len(ids)
-        return np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
+            raise
+        return at
+
+    def _add(self, texts: list[str]) -> None:
+        """Enter the ids of the newest keys' texts."""
+        ids, lengths = self.encode_parts(texts)
+        self.starts = _put(self.starts, self.parts, self.held + np.cumsum(lengths) - lengths)
+        self.lengths = _put(self.lengths, self.parts, lengths)
+        self.chars = _put(self.chars, self.parts, np.fromiter(map(len, texts), np.int64, len(texts)))
+        self.ids = _put(self.ids, self.held, ids)
+        self.parts += len(texts)
+        self.held += len(ids)
 
     def look_up(self, keys: list[str], text_of=str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all keys, one after another, and the offsets of each key's ids."""
@@ -139,6 +153,8 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in added}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
+        # An added token of letters and marks alone can lie within any word.
+        self.plain_words = not any(all(c.isalpha() or c in MARKS for c in token) for token in self.special)
         self.max_id = max([*spec["model"]["vocab"].values(), *self.special.values()])
         self.encode_words = encode_words
         self.words, self.parts = PartCache(self._encode_words), PartCache(self._encode_parts)
@@ -155,18 +171,49 @@ class TextEncoder:
         """Ids of stretches of text: cut at special tokens, then into words."""
         words, edges = [], [0]
         for part in parts:
-            stretches = self.special_split.split(part) if self.special_split else [part]
-            for i, stretch in enumerate(stretches):
-                words += [stretch] if i % 2 else WORDS.findall(stretch)
+            word = part.rstrip(MARKS)
+            if self.plain_words and word[word.startswith(" "):].isalpha():
+                words.append(word)
+                if len(word) < len(part):
+                    words.append(part[len(word):])
+            else:
+                stretches = self.special_split.split(part) if self.special_split else [part]
+                for i, stretch in enumerate(stretches):
+                    words += [stretch] if i % 2 else WORDS.findall(stretch)
             edges.append(len(words))
         ids, bounds = self.words.look_up(words)
         return ids, np.diff(bounds[edges])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the cache has the parts of all texts, text after text, and how many parts each text has.
+
+        Arrow tells the parts apart, so that only the different ones become Python strings."""
+        uneven = pc.match_substring_regex(texts, _ARROW_SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(texts.filter(pa.array(~uneven)), " ")
+        coded = split.flatten().dictionary_encode()
+        keys, edges = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), split.offsets.to_numpy()
+        order = coded.indices.to_numpy().astype(np.int64)
+        # A text's first part has no space before it.
+        first = edges[:-1]
+        heads = [keys[i] + " " for i in order[first].tolist()]
+        order[first] = len(keys) + np.arange(len(first))
+        others, other_edges = keys_of(texts.filter(pa.array(uneven)).to_pylist())
+        places = self.parts.positions(keys + heads + others, part_of)
+        counts = np.zeros(len(texts), np.int64)
+        counts[~uneven], counts[uneven] = np.diff(edges), np.diff(other_edges)
+        if others:
+            starts = np.zeros(len(texts), np.int64)
+            starts[~uneven], starts[uneven] = first, len(order) + np.array(other_edges[:-1])
+            order = gather(np.append(order, len(keys) + len(heads) + np.arange(len(others))), starts, counts)
+        return places[order], counts
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, text after text, and the n + 1 offsets of each text's ids; null is empty."""
-        keys, edges = keys_of(texts)
-        ids, bounds = self.parts.look_up(keys, part_of)
-        return ids, bounds[edges]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        at, counts = self._places(texts.fill_null(""))
+        lengths = self.parts.lengths[at]
+        bounds = np.append(0, np.cumsum(lengths))
+        return gather(self.parts.ids, self.parts.starts[at], lengths), bounds[np.append(0, np.cumsum(counts))]
 
     def shrink(self) -> None:
         """Forget caches that are more than half full, so that a worker process left idle after a task holds little."""
@@ -190,13 +237,20 @@ def load_encoder(path: str) -> TextEncoder:
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     model, letters = Tokenizer.from_file(path).model, dict(enumerate(byte_letters()))
+    space = letters[ord(" ")]
+
+    def spelled(word: str) -> str:
+        """A word in the letters that stand for its bytes; visible ASCII stands for itself."""
+        if word.isascii() and word.isprintable():
+            return word.replace(" ", space)
+        return word.encode().decode("latin-1").translate(letters)
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids: list[int] = []
         edges = [0]
         for word in words:
             if word:
-                ids += [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+                ids += [t.id for t in model.tokenize(spelled(word))]
             edges.append(len(ids))
         return np.array(ids, np.uint32), np.diff(edges)
 
