@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
+from churnkit.operators import boosting
 from churnkit.operators import training as tr
 from churnkit.operators.boosting import CELLS, Cells, Fit, fit_together, value_edges
 from churnkit.plans import train_jobs
@@ -104,3 +106,10 @@ def test_rare_values_have_bins_of_their_own(spark):
 def test_a_fit_refuses_rows_without_a_value(rows):
     with pytest.raises(ValueError, match="1 training rows"):
         tr.fit_classifier(rows.limit(50).union(rows.limit(1).withColumn("age", F.lit(None).cast("int"))), PARAMS)
+
+
+def test_short_jobs_carry_little_code(spark):
+    steps = boosting._steps([boosting.Fit(0, None, boosting.TreeParams())], boosting.Cells.of([2, 3]), 1)
+    sent, call = boosting._shipped(spark.sparkContext, steps)
+    assert len(cloudpickle.dumps(call)) < 3_000 < len(cloudpickle.dumps(steps))
+    sent.destroy()
