@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -82,6 +83,24 @@ def test_search_grows_all_models_together(spark, tables_dir, monkeypatch):
     assert scores(one) == scores(two) and len(set(scores(one))) > 5
 
 
+def test_full_models_grow_while_the_search_runs(spark, tables_dir, monkeypatch):
+    monkeypatch.setitem(train_jobs.GRIDS, "tiny", {"n_estimators": [2, 3], "max_depth": [2], "learning_rate": [0.3],
+                                                   "subsample": [0.8], "min_samples_leaf": [5]})
+    begun, fit, search = threading.Event(), tr.fit_classifier, train_jobs._search
+
+    def search_after_fit(*arguments):
+        assert begun.wait(60)
+        return search(*arguments)
+
+    monkeypatch.setattr(tr, "fit_classifier", lambda *arguments: begun.set() or fit(*arguments))
+    monkeypatch.setattr(train_jobs, "_search", search_after_fit)
+    rows = train_jobs._split(spark, tables_dir)
+    _, best, _, model = train_jobs._search_and_refit(spark, rows, "tiny", 42, 1)
+    train = tr.lay_out(rows.filter(F.col("split") == "train"), ("position",))
+    assert tr.gbt_stage(model).getNumTrees == tr.gbt_stage(model).getMaxIter() == best.n_estimators
+    assert tr.score(model, train, ["position"]).collect() == tr.score(fit(train, best, 42), train, ["position"]).collect()
+
+
 def test_training_run_leaves_a_usable_version(spark, tables_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(train_jobs.GRIDS, "tiny", {"n_estimators": [8], "max_depth": [3], "learning_rate": [0.3],
                                                    "subsample": [1.0], "min_samples_leaf": [5]})
